@@ -9,6 +9,7 @@ from aerotrack.functions.geo import haversine_km
 from aerotrack.functions.timekeys import epoch_hour_key, hour_index, hour_key
 from aerotrack.operators.neighbours import NEXT, with_neighbours
 from aerotrack.operators.sizing import broadcast_if_small
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, positions, present_hours
 from aerotrack.session import fresh_dir
 from aerotrack.sources.tables import POSITION_COLUMNS, POSITION_FIELDS
@@ -127,13 +128,20 @@ def position_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = positions(spark, data_dir)
     types = dict(POSITION_FIELDS)
     types["poll_time"] = "timestamp"
+
+    def as_text(c: str) -> F.Column:
+        # -0.0 and 0.0 are one value, as in any numeric DISTINCT.
+        if types[c] == "double":
+            return F.when(F.col(c) == 0, F.lit("0.0")).otherwise(F.col(c).cast("string"))
+        return F.col(c).cast("string")
+
     cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(c).alias("column_name"),
                     F.lit(types[c] == "string").alias("is_text"),
-                    F.col(c).cast("string").alias("v"),
+                    as_text(c).alias("v"),
                 )
                 for c in ALL_POSITION_COLUMNS
             ]
@@ -245,3 +253,102 @@ def airport_text_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         | F.col("non_ascii")
         | F.col("too_long")
     )
+
+
+# Reference SQL (DuckDB) for the diagnostics above.
+_POS_COLS = ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" if t == "double" else c for c, t in POSITION_FIELDS
+) + ", poll_time"
+
+STALE_POSITION_REPORT_SQL = f"""
+SELECT icao24, time_position, poll_time, CAST(epoch(poll_time) AS BIGINT) - time_position AS lag_seconds,
+       {S.hour_of_epoch('time_position')} AS fix_hour, {S.hour_of_ts('poll_time')} AS batch_hour
+FROM positions
+WHERE time_position IS NOT NULL AND CAST(epoch(poll_time) AS BIGINT) - time_position > 900
+"""
+
+DUPLICATE_POSITION_REPORT_SQL = f"""
+SELECT *, count(*) AS copies FROM (SELECT {_POS_COLS} FROM positions)
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+REPEATED_FIX_REPORT_SQL = """
+SELECT icao24, time_position, count(*) AS rows,
+       count(DISTINCT (lat, lon, onground)) AS variants
+FROM positions WHERE time_position IS NOT NULL
+GROUP BY icao24, time_position HAVING count(*) > 1
+"""
+
+IMPLAUSIBLE_SPEED_SEGMENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_POS_COLS} FROM positions
+           WHERE time_position IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+s AS (
+  SELECT icao24, time_position, lat, lon, lead(time_position) OVER w AS t2,
+         lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2
+  FROM d WINDOW w AS (PARTITION BY icao24 ORDER BY time_position, lat, lon)
+), k AS (
+  SELECT icao24, time_position AS from_time, t2 AS to_time,
+         {S.haversine('lat', 'lon', 'lat2', 'lon2')} AS km
+  FROM s WHERE t2 IS NOT NULL AND t2 <> time_position
+)
+SELECT icao24, from_time, to_time, km, km * 1000 / (to_time - from_time) AS speed_mps
+FROM k WHERE km * 1000 / (to_time - from_time) > {MAX_SPEED_MPS}
+"""
+
+BOGUS_AIRCRAFT_DETECTION_SQL = """
+WITH p AS (SELECT * FROM positions WHERE lat IS NOT NULL AND lon IS NOT NULL),
+polls AS (SELECT icao24, poll_time, count(DISTINCT (lat, lon)) AS places, count(*) AS n
+          FROM p GROUP BY icao24, poll_time)
+SELECT icao24, count(*) FILTER (WHERE places > 1) AS conflicting_polls, count(*) AS polls,
+       sum(n) AS reports
+FROM polls GROUP BY icao24 HAVING count(*) FILTER (WHERE places > 1) > 0
+"""
+
+COORDINATE_VALIDITY_SQL = """
+SELECT problem, count(*) AS reports, count(DISTINCT icao24) AS aircraft FROM (
+  SELECT icao24, CASE WHEN lat IS NULL OR lon IS NULL THEN 'missing'
+                      WHEN lat < -90 OR lat > 90 THEN 'lat_out_of_range'
+                      WHEN lon < -180 OR lon > 180 THEN 'lon_out_of_range'
+                      ELSE 'valid' END AS problem
+  FROM positions) GROUP BY problem
+"""
+
+POSITION_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (
+        f"count(*) FILTER (WHERE {c} = 'None') AS none_text, "
+        f"count(*) FILTER (WHERE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '') AS blank_text, "
+        if t == "string"
+        else "0 AS none_text, 0 AS blank_text, "
+    )
+    + f"count(DISTINCT {c}) AS distinct_values FROM positions"
+    for c, t in POSITION_FIELDS + [("poll_time", "timestamp")]
+)
+
+POSITIONS_QUARANTINE_SQL = f"""
+SELECT {_POS_COLS},
+  CASE WHEN time_position IS NULL THEN 'no_fix'
+       WHEN lat IS NULL OR lon IS NULL OR lat < -90 OR lat > 90 OR lon < -180 OR lon > 180
+         THEN 'bad_coordinates'
+       WHEN onground IS NULL THEN 'no_ground_flag' END AS reason
+FROM positions
+"""
+
+HOURLY_BATCH_SUMMARY_SQL = f"""
+WITH b AS (SELECT {S.hour_of_ts('poll_time')} AS batch_hour, * FROM positions),
+hours AS (SELECT DISTINCT batch_hour FROM b)
+SELECT batch_hour, count(*) AS reports, count(DISTINCT icao24) AS aircraft,
+       count(*) FILTER (WHERE time_position IS NULL) AS no_fix,
+       count(*) FILTER (WHERE onground = false) AS airborne,
+       strftime(strptime(batch_hour, '%Y-%m-%d-%H') - INTERVAL 1 HOUR, '%Y-%m-%d-%H')
+         IN (SELECT batch_hour FROM hours) AS has_previous
+FROM b GROUP BY batch_hour
+"""
+
+AIRPORT_TEXT_ISSUES_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT id, '{c}' AS column_name, contains({c}, ',') AS has_comma, "
+    f"contains({c}, '\"') AS has_quote, regexp_matches({c}, '^\\s|\\s$') AS outer_blank, "
+    f"regexp_matches({c}, '[^\\x00-\\x7F]') AS non_ascii, length({c}) > {MAX_TEXT_LENGTH} AS too_long, "
+    f"CAST(length({c}) AS INTEGER) AS length FROM airports"
+    for c in AIRPORT_TEXT_COLUMNS
+) + "\n) WHERE has_comma OR has_quote OR outer_blank OR non_ascii OR too_long"

@@ -16,6 +16,7 @@ from aerotrack.operators.flights import (
 from aerotrack.operators.neighbours import NEXT, with_neighbours
 from aerotrack.operators.pairing import DAY_SECONDS, next_at_or_after
 from aerotrack.operators.quality import assert_checks, check_rows
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, epoch, flights, movements
 from aerotrack.session import fresh_dir
 from aerotrack.sources import tables
@@ -238,3 +239,129 @@ def movement_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "kind", "icao24", "time_position", "id", "batch_hour"
     ).distinct()
 
+
+
+# Reference SQL (DuckDB) for the jobs above: range joins with MIN for the pairing.
+RAW_FLIGHTS_SQL = """
+WITH d AS (SELECT DISTINCT icao24, time_position AS t FROM departures),
+     a AS (SELECT DISTINCT icao24, time_position AS t FROM arrivals)
+SELECT d.icao24, d.t AS departure_time_ts, min(a.t) AS arrival_time_ts
+FROM d LEFT JOIN a ON a.icao24 = d.icao24 AND a.t >= d.t
+GROUP BY d.icao24, d.t
+"""
+
+PENDING_DEPARTURES_SQL = """
+SELECT icao24, time_position, id, batch_hour FROM departures d
+WHERE NOT EXISTS (SELECT 1 FROM flights f
+                  WHERE f.icao24 = d.icao24 AND f.departure_time_ts = d.time_position)
+"""
+
+PENDING_ARRIVALS_SQL = """
+SELECT icao24, time_position, id, batch_hour FROM arrivals a
+WHERE NOT EXISTS (SELECT 1 FROM flights f
+                  WHERE f.icao24 = a.icao24 AND f.arrival_time_ts = a.time_position)
+"""
+
+FLIGHT_TABLE_BUILD_SQL = f"""
+WITH {S.STORED_MOVES}, {S.flights_from('one_id')}
+SELECT * FROM fl
+"""
+
+FLIGHT_CANDIDATES_SQL = f"""
+WITH {S.STORED_MOVES}, {S.flights_from('one_id')}
+SELECT p.icao24, d AS departure_time_ts, did AS departure_id, p.a AS arrival_time_ts, aid AS arrival_id,
+  CASE WHEN p.a IS NULL THEN 'open'
+       WHEN da.id IS NULL OR aa.id IS NULL THEN 'unknown_facility'
+       WHEN da.id = aa.id THEN 'same_facility' ELSE 'ok' END AS status
+FROM pairs p
+LEFT JOIN served da ON da.id = TRY_CAST(did AS BIGINT)
+LEFT JOIN served aa ON aa.id = TRY_CAST(aid AS BIGINT)
+"""
+
+FLIGHT_INCREMENTAL_REFRESH_SQL = f"""
+WITH {S.STORED_MOVES},
+fresh AS (
+  SELECT * FROM one_id o WHERE kind = 'arrival' OR NOT EXISTS (
+    SELECT 1 FROM flights f WHERE f.icao24 = o.icao24 AND f.departure_time_ts = o.time_position)
+), {S.flights_from('fresh')}
+SELECT * FROM fl
+"""
+
+FLIGHT_ARRIVAL_CUTOFF_SQL = f"""
+WITH smv AS (
+  SELECT * FROM (SELECT 'departure' AS kind, * FROM departures UNION ALL SELECT 'arrival', * FROM arrivals)
+  WHERE strptime(batch_hour, '%Y-%m-%d-%H') < TIMESTAMP '{CUTOFF}'
+), one_id AS (
+  SELECT kind, icao24, time_position,
+         arg_min(id, (TRY_CAST(id AS BIGINT) IS NULL, TRY_CAST(id AS BIGINT), id)) AS id
+  FROM smv GROUP BY kind, icao24, time_position
+), {S.flights_from('one_id')}
+SELECT * FROM fl WHERE arrival_time_ts < epoch(TIMESTAMP '{CUTOFF}') - {HOLD_BACK_SECONDS}
+"""
+
+FLIGHT_TABLE_COMPARE_SQL = f"""
+WITH {S.STORED_MOVES}, {S.flights_from('one_id')},
+built AS (SELECT DISTINCT icao24, departure_time_ts, arrival_time_ts, departure_id, arrival_id FROM fl
+          WHERE departure_time_ts < epoch(TIMESTAMP '{COMPARE_BEFORE}')),
+stored AS (SELECT DISTINCT icao24, departure_time_ts, arrival_time_ts, departure_id, arrival_id FROM flights)
+SELECT 'stored_only' AS side, * FROM (SELECT * FROM stored EXCEPT SELECT * FROM built)
+UNION ALL
+SELECT 'built_only', * FROM (SELECT * FROM built EXCEPT SELECT * FROM stored)
+"""
+
+SHARED_ARRIVALS_SQL = f"""
+WITH {S.STORED_MOVES}, {S.flights_from('one_id')}
+SELECT icao24, a AS arrival_time_ts, count(*) AS departures, min(d) AS first_departure,
+       max(d) AS last_departure
+FROM pairs WHERE a IS NOT NULL GROUP BY icao24, a HAVING count(*) > 1
+"""
+
+DOUBLE_DEPARTURES_SQL = f"""
+WITH {S.STORED_MOVES},
+d AS (
+  SELECT icao24, time_position AS d1, id AS first_id,
+         lead(time_position) OVER w AS d2, lead(id) OVER w AS second_id
+  FROM one_id WHERE kind = 'departure'
+  WINDOW w AS (PARTITION BY icao24 ORDER BY time_position)
+)
+SELECT icao24, d1 AS first_departure, d2 AS second_departure, d2 - d1 AS seconds, first_id, second_id
+FROM d WHERE d2 IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM one_id a WHERE a.kind = 'arrival' AND a.icao24 = d.icao24
+    AND a.time_position >= d1 AND a.time_position < d2)
+"""
+
+RAW_FLIGHTS_QUALITY_SQL = f"""
+WITH raw AS ({RAW_FLIGHTS_SQL})
+SELECT check_name, columns, violations, violations > 0 AS failed FROM (
+  SELECT 'unique' AS check_name, 'icao24' AS columns,
+    (SELECT count(*) FROM (SELECT icao24 FROM raw WHERE icao24 IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'not_null', 'departure_time_ts', (SELECT count(*) FROM raw WHERE departure_time_ts IS NULL)
+  UNION ALL SELECT 'not_null', 'arrival_time_ts', (SELECT count(*) FROM raw WHERE arrival_time_ts IS NULL)
+  UNION ALL SELECT 'unique', 'icao24,departure_time_ts',
+    (SELECT count(*) FROM (SELECT 1 FROM raw WHERE icao24 IS NOT NULL AND departure_time_ts IS NOT NULL
+                           GROUP BY icao24, departure_time_ts HAVING count(*) > 1))
+  UNION ALL SELECT 'unique', 'icao24,arrival_time_ts',
+    (SELECT count(*) FROM (SELECT 1 FROM raw WHERE icao24 IS NOT NULL AND arrival_time_ts IS NOT NULL
+                           GROUP BY icao24, arrival_time_ts HAVING count(*) > 1))
+)
+"""
+
+AIRCRAFT_LAST_STATE_SQL = """
+WITH m AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'departure' AS kind, icao24, time_position, id FROM departures
+    UNION ALL SELECT 'arrival', icao24, time_position, id FROM arrivals)
+), k AS (
+  SELECT *, (-time_position, kind <> 'arrival', TRY_CAST(id AS BIGINT) IS NULL,
+             TRY_CAST(id AS BIGINT), id) AS key FROM m
+)
+SELECT icao24, arg_min(kind, key) AS kind, arg_min(time_position, key) AS time_position,
+       arg_min(id, key) AS id, count(*) AS movements
+FROM k GROUP BY icao24
+"""
+
+MOVEMENT_DEDUP_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'departure' AS kind, icao24, time_position, id, batch_hour FROM departures
+  UNION ALL SELECT 'arrival', icao24, time_position, id, batch_hour FROM arrivals)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerotrack.functions.timekeys import hour_index, hour_index_key, key_to_hour_index
 from aerotrack.operators.movements import hourly_movements, runnable_hours
 from aerotrack.operators.tracks import clean_positions
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, poll_between, positions, present_hours
 from aerotrack.plans.flights import new_flights
 from aerotrack.session import checkpointed, fresh_dir, use_utc
@@ -204,3 +205,51 @@ def snapshot_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fresh_dir(spark, "movements")
     write_movements_by_hour(moves, table)
     return read_movement_table(spark, table)
+
+
+# Reference SQL (DuckDB): every run explodes its two batches and takes a full window.
+MOVEMENT_BACKFILL_SQL = f"""
+WITH {S.POSITION_HOURS}, {S.hourly_sql('prow', 'phours')}
+SELECT * FROM hourly
+"""
+
+HOURLY_MOVEMENT_EXTRACTION_SQL = f"""
+WITH {S.POSITION_HOURS},
+{S.hourly_sql('prow', 'phours', f"h = CAST(epoch(TIMESTAMP '{EXTRACTION_HOUR[:10]} {EXTRACTION_HOUR[11:]}:00:00') / 3600 AS BIGINT)")}
+SELECT * FROM hourly
+"""
+
+MOVEMENT_TABLE_LOAD_SQL = f"""
+WITH {S.POSITION_HOURS},
+{S.hourly_sql('prow', 'phours', f"h = CAST(epoch(TIMESTAMP '{LOAD_HOUR[:10]} {LOAD_HOUR[11:]}:00:00') / 3600 AS BIGINT)")}
+SELECT 'departure' AS kind, icao24, time_position, id, batch_hour FROM departures
+WHERE batch_hour <> '{LOAD_HOUR}'
+UNION ALL
+SELECT 'arrival', icao24, time_position, id, batch_hour FROM arrivals WHERE batch_hour <> '{LOAD_HOUR}'
+UNION ALL
+SELECT * FROM hourly
+"""
+
+CSV_HOUR_MOVEMENTS_SQL = f"""
+WITH {S.CSV_LINES},
+crow AS (
+  SELECT icao24, time_position, onground, lat, lon,
+         CAST(floor(epoch(try_strptime(batch_hour, '%Y-%m-%d-%H')) / 3600) AS BIGINT) AS bh
+  FROM csv WHERE good
+),
+chours AS (
+  SELECT DISTINCT CAST(floor(epoch(try_strptime(batch_hour, '%Y-%m-%d-%H')) / 3600) AS BIGINT) AS h
+  FROM csv WHERE try_strptime(batch_hour, '%Y-%m-%d-%H') IS NOT NULL
+),
+{S.hourly_sql('crow', 'chours', f"h = CAST(epoch(TIMESTAMP '{CSV_HOUR[:10]} {CSV_HOUR[11:]}:00:00') / 3600 AS BIGINT)")}
+SELECT * FROM hourly
+"""
+
+SNAPSHOT_MOVEMENTS_SQL = f"""
+WITH {S.SNAPSHOT_ROWS},
+srow AS (SELECT icao24, time_position, onground, lat, lon,
+                CAST(floor(epoch(poll_time) / 3600) AS BIGINT) AS bh FROM snap),
+shours AS (SELECT DISTINCT CAST(floor(epoch(poll_time) / 3600) AS BIGINT) AS h FROM snap),
+{S.hourly_sql('srow', 'shours')}
+SELECT * FROM hourly
+"""

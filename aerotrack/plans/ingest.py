@@ -11,6 +11,7 @@ from aerotrack.functions.timekeys import (
     key_to_hour_start,
     previous_hour_key,
 )
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, positions
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
@@ -117,3 +118,77 @@ def airport_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "airports_csv")
     write_airport_csv(airports(spark, data_dir), path)
     return read_airport_csv(spark, path)
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_POS_COLS = ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" if t == "double" else c for c, t in tables.POSITION_FIELDS
+) + ", poll_time"
+
+SNAPSHOT_INGEST_SQL = f"""
+WITH {S.SNAPSHOT_ROWS}
+SELECT * FROM snap
+"""
+
+POSITION_CSV_SCAN_SQL = f"""
+WITH {S.CSV_LINES}
+SELECT * EXCLUDE (good) FROM csv WHERE good
+"""
+
+POSITION_CSV_WRITE_SQL = ", ".join(
+    f"nullif({c}, 'None') AS {c}" if t == "string" else (
+        f"CAST({c} AS DOUBLE) AS {c}" if t == "double" else c
+    )
+    for c, t in tables.POSITION_FIELDS
+)
+POSITION_CSV_WRITE_SQL = f"SELECT {POSITION_CSV_WRITE_SQL}, poll_time FROM positions"
+
+FILE_HOUR_KEYS_SQL = """
+WITH n AS (SELECT DISTINCT file_name FROM position_lines),
+k AS (
+  SELECT file_name, split_part(regexp_extract(file_name, '[^/]*$'), '_', 1) AS batch_hour,
+         regexp_extract(file_name, '^(.*/)?', 1) AS folder,
+         regexp_extract(regexp_extract(file_name, '[^/]*$'), '^[^_]*(.*)$', 1) AS tail
+  FROM n
+), p AS (
+  SELECT *, try_strptime(batch_hour, '%Y-%m-%d-%H') AS hour_start FROM k
+), q AS (
+  SELECT *, strftime(hour_start - INTERVAL 1 HOUR, '%Y-%m-%d-%H') AS previous_hour FROM p
+)
+SELECT file_name, batch_hour, hour_start, previous_hour,
+       folder || previous_hour || tail AS previous_file_name,
+       coalesce(folder || previous_hour || tail IN (SELECT file_name FROM n), false) AS previous_present
+FROM q
+"""
+
+HOURLY_COMPACTION_SQL = f"""
+SELECT {_POS_COLS}, {S.hour_of_ts('poll_time')} AS batch_hour FROM positions
+"""
+
+AIRPORT_DIMENSION_REFRESH_SQL = "SELECT * FROM airports"
+AIRPORT_CSV_ROUNDTRIP_SQL = "SELECT * FROM airports"
+
+SNAPSHOT_DOCUMENT_AUDIT_SQL = """
+WITH d AS (
+  SELECT file_name, poll_time, payload,
+         json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_obj FROM snapshots
+), c AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'invalid'
+         WHEN NOT list_contains(json_keys(payload), 'states') THEN 'missing'
+         WHEN json_type(payload, '$.states') = 'NULL' THEN 'null'
+         WHEN json_array_length(payload, '$.states') = 0 THEN 'empty'
+         ELSE 'ok' END AS status
+  FROM d
+), s AS (
+  SELECT *, CASE WHEN status = 'ok' THEN CAST(json_extract(payload, '$.states') AS JSON[]) END AS st
+  FROM c
+)
+SELECT file_name, poll_time, status,
+       CAST(coalesce(len(st), 0) AS INTEGER) AS states,
+       CAST(coalesce(len(list_filter(st, lambda x: json_array_length(x) < 17)), 0) AS INTEGER) AS short_states,
+       CAST(coalesce(len(list_filter(st, lambda x: json_array_length(x) > 17)), 0) AS INTEGER) AS long_states,
+       (SELECT min(o.file_name) FROM snapshots o
+        WHERE o.payload = s.payload AND o.file_name < s.file_name) AS copy_of
+FROM s
+"""

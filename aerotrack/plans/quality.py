@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrack.functions.ids import id_number
-from aerotrack.functions.timekeys import epoch_hour_key, key_to_hour_index
+from aerotrack.functions.timekeys import epoch_hour_key
 from aerotrack.operators.quality import check_rows, null_counts, repeated_keys
 from aerotrack.operators.sizing import broadcast_if_small
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, flights, movements
 from aerotrack.plans.flights import FLIGHT_KEY, FLIGHT_NOT_NULL
 from aerotrack.sources import tables
@@ -131,15 +132,107 @@ def unknown_airport_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movement_batch_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per kind and reporting lag: 0 same hour, 1 the hour after, -1 anything else."""
+    """Rows per kind and reporting lag: 0 same hour, 1 the hour after, -1 anything else.
+
+    The stored hour text is compared with the fix hour written the same way, so text
+    that is not an hour key always counts as -1.
+    """
     moves = movements(spark, data_dir)
-    fix = key_to_hour_index(epoch_hour_key("time_position"))
-    batch = key_to_hour_index("batch_hour")
     lag = (
         F.when(F.col("batch_hour") == epoch_hour_key("time_position"), 0)
-        .when(batch - fix == 1, 1)
+        .when(F.col("batch_hour") == epoch_hour_key(F.col("time_position") + 3600), 1)
         .otherwise(-1)
     )
     return moves.groupBy("kind", lag.cast("int").alias("lag")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# Reference SQL (DuckDB) for the checks above.
+def _repeats_sql(table: str, key: str) -> str:
+    cond = " AND ".join(f"{k} IS NOT NULL" for k in key.split(","))
+    return (
+        f"(SELECT count(*) FROM (SELECT 1 FROM {table} WHERE {cond} "
+        f"GROUP BY {key} HAVING count(*) > 1))"
+    )
+
+
+def _nulls_sql(table: str, column: str) -> str:
+    return f"(SELECT count(*) FROM {table} WHERE {column} IS NULL)"
+
+
+_REPORT_ROWS = (
+    [("departures", "unique", "icao24,time_position"), ("arrivals", "unique", "icao24,time_position")]
+    + [("flights", "not_null", c) for c in FLIGHT_NOT_NULL]
+    + [("flights", "unique", "icao24"), ("flights", "unique", "icao24,departure_time_ts")]
+)
+
+QUALITY_REPORT_SQL = "SELECT *, violations > 0 AS failed FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS check_name, '{cols}' AS columns, "
+    + (_repeats_sql(t, cols) if c == "unique" else _nulls_sql(t, cols))
+    + " AS violations"
+    for t, c, cols in _REPORT_ROWS
+) + "\n)"
+
+_TABLE_COLUMNS = {
+    "departures": tables.MOVEMENT_COLUMNS,
+    "arrivals": tables.MOVEMENT_COLUMNS,
+    "flights": tables.FLIGHT_COLUMNS,
+}
+
+QUALITY_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_nulls_sql(t, c)} AS nulls, "
+    f"(SELECT count(*) FROM {t}) AS total"
+    for t, cols in _TABLE_COLUMNS.items()
+    for c in cols
+)
+
+QUALITY_UNIQUE_COLUMN_SQL = """
+SELECT 'flights' AS table_name, 'icao24' AS column_name, icao24 AS value, count(*) AS rows
+FROM flights WHERE icao24 IS NOT NULL GROUP BY icao24 HAVING count(*) > 1
+UNION ALL
+SELECT 'airports', 'id', CAST(id AS VARCHAR), count(*) FROM airports
+WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+QUALITY_COMPOSITE_KEY_SQL = """
+SELECT 'departures' AS table_name, icao24, time_position, count(*) AS rows, count(DISTINCT id) AS ids
+FROM departures WHERE icao24 IS NOT NULL AND time_position IS NOT NULL
+GROUP BY icao24, time_position HAVING count(*) > 1
+UNION ALL
+SELECT 'arrivals', icao24, time_position, count(*), count(DISTINCT id)
+FROM arrivals WHERE icao24 IS NOT NULL AND time_position IS NOT NULL
+GROUP BY icao24, time_position HAVING count(*) > 1
+UNION ALL
+SELECT 'flights', icao24, departure_time_ts, count(*), count(DISTINCT arrival_id)
+FROM flights WHERE icao24 IS NOT NULL AND departure_time_ts IS NOT NULL
+GROUP BY icao24, departure_time_ts HAVING count(*) > 1
+"""
+
+UNKNOWN_AIRPORT_REFERENCES_SQL = """
+WITH refs AS (
+  SELECT 'departures' AS table_name, 'id' AS column_name, id FROM departures
+  UNION ALL SELECT 'arrivals', 'id', id FROM arrivals
+  UNION ALL SELECT 'flights', 'departure_id', departure_id FROM flights
+  UNION ALL SELECT 'flights', 'arrival_id', arrival_id FROM flights
+), c AS (
+  SELECT table_name, column_name, id, count(*) AS rows FROM refs WHERE id IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT c.*, CASE WHEN TRY_CAST(c.id AS BIGINT) IS NULL THEN 'invalid'
+                   WHEN a.id IS NULL THEN 'missing'
+                   WHEN a.type NOT LIKE '%airport' THEN 'not_airport' END AS problem
+  FROM c LEFT JOIN airports a ON a.id = TRY_CAST(c.id AS BIGINT)
+)
+SELECT table_name, column_name, id, problem, rows FROM p WHERE problem IS NOT NULL
+"""
+
+MOVEMENT_BATCH_CONSISTENCY_SQL = f"""
+WITH m AS (
+  SELECT 'departure' AS kind, * FROM departures UNION ALL SELECT 'arrival', * FROM arrivals
+)
+SELECT kind, CAST(CASE WHEN batch_hour = {S.hour_of_epoch('time_position')} THEN 0
+                  WHEN batch_hour = strftime(make_timestamp(time_position * 1000000) + INTERVAL 1 HOUR, '%Y-%m-%d-%H') THEN 1
+                  ELSE -1 END AS INTEGER) AS lag,
+       count(*) AS rows
+FROM m GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from aerotrack.operators.ordinals import with_running_count
 from aerotrack.operators.neighbours import NEXT, PREV, with_neighbours
 from aerotrack.operators.pairing import DAY_SECONDS, next_at_or_after
 from aerotrack.operators.sizing import broadcast_if_small
+from aerotrack.plans import sqlparts as S
 from aerotrack.plans.common import airports, flights, movements, positions
 
 
@@ -216,3 +217,109 @@ def hourly_airborne_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.coalesce("air", F.lit(0))).cast("bigint").alias("airborne_aircraft"),
         F.sum(F.coalesce("ground", F.lit(0))).cast("bigint").alias("ground_aircraft"),
     )
+
+
+# Reference SQL (DuckDB) for the reports above.
+_STORED = """
+smv AS (SELECT 'departure' AS kind, * FROM departures UNION ALL SELECT 'arrival', * FROM arrivals)"""
+
+AIRPORT_DAILY_TRAFFIC_SQL = f"""
+WITH {_STORED},
+m AS (SELECT DISTINCT kind, id, CAST(make_timestamp(time_position * 1000000) AS DATE) AS day,
+                      icao24, time_position FROM smv)
+SELECT id, day, count(*) FILTER (WHERE kind = 'departure') AS departures,
+       count(*) FILTER (WHERE kind = 'arrival') AS arrivals
+FROM m GROUP BY id, day
+"""
+
+BUSIEST_AIRPORTS_TOP10_SQL = f"""
+WITH {_STORED},
+m AS (SELECT DISTINCT kind, icao24, time_position, id FROM smv),
+c AS (SELECT id, count(*) AS n FROM m GROUP BY id),
+r AS (SELECT id, n, row_number() OVER (
+        ORDER BY n DESC, TRY_CAST(id AS BIGINT) IS NULL, TRY_CAST(id AS BIGINT), id) AS rk FROM c)
+SELECT CAST(rk AS INTEGER) AS rank, r.id, a.name, n AS movements
+FROM r LEFT JOIN airports a ON a.id = TRY_CAST(r.id AS BIGINT) WHERE rk <= 10
+"""
+
+ROUTE_FLIGHT_COUNTS_SQL = """
+SELECT departure_id, arrival_id, count(*) AS flights, count(DISTINCT icao24) AS aircraft,
+       avg(duration) AS avg_duration, avg(distance) AS avg_distance
+FROM flights GROUP BY departure_id, arrival_id
+"""
+
+COUNTRY_PAIR_FLOWS_SQL = """
+SELECT departure_country, arrival_country, count(*) AS flights, sum(distance) AS total_km,
+       departure_country = arrival_country AS domestic
+FROM flights GROUP BY departure_country, arrival_country
+"""
+
+AIRCRAFT_UTILIZATION_SQL = """
+SELECT icao24, count(*) AS flights, CAST(sum(duration) AS BIGINT) AS minutes, sum(distance) AS km,
+       min(departure_time) AS first_departure, max(arrival_time) AS last_arrival
+FROM flights GROUP BY icao24
+"""
+
+AIRCRAFT_ROTATIONS_SQL = """
+WITH f AS (SELECT DISTINCT * FROM flights),
+nx AS (SELECT DISTINCT icao24, departure_time_ts AS nd, departure_id AS nid FROM f),
+firsts AS (
+  SELECT f.icao24, f.departure_time_ts, f.arrival_id, f.arrival_time_ts,
+         (SELECT min(nd) FROM nx WHERE nx.icao24 = f.icao24 AND nx.nd > f.departure_time_ts) AS nd
+  FROM f
+)
+SELECT DISTINCT c.icao24, c.departure_time_ts, c.arrival_id, c.nd AS next_departure_ts,
+       (SELECT min(nid) FROM nx WHERE nx.icao24 = c.icao24 AND nx.nd = c.nd) AS next_departure_id,
+       CAST(floor((c.nd - c.arrival_time_ts) / 60) AS BIGINT) AS turnaround_minutes,
+       c.arrival_id = (SELECT min(nid) FROM nx WHERE nx.icao24 = c.icao24 AND nx.nd = c.nd) AS same_place
+FROM firsts c
+"""
+
+AIRCRAFT_ITINERARY_CHAINS_SQL = """
+WITH legs AS (
+  SELECT icao24, departure_time_ts,
+         arg_min(arrival_id, (arrival_id, arrival_time_ts, departure_id)) AS arrival_id,
+         arg_min(arrival_time_ts, (arrival_id, arrival_time_ts, departure_id)) AS arrival_time_ts,
+         arg_min(departure_id, (arrival_id, arrival_time_ts, departure_id)) AS departure_id
+  FROM flights GROUP BY icao24, departure_time_ts
+), marked AS (
+  SELECT *, CASE WHEN lag(arrival_id) OVER w = departure_id
+                  AND departure_time_ts - lag(arrival_time_ts) OVER w BETWEEN 0 AND 86400
+             THEN 0 ELSE 1 END AS new_chain
+  FROM legs WINDOW w AS (PARTITION BY icao24 ORDER BY departure_time_ts)
+), numbered AS (
+  SELECT *, sum(new_chain) OVER (PARTITION BY icao24 ORDER BY departure_time_ts
+                                 ROWS UNBOUNDED PRECEDING) AS chain
+  FROM marked
+)
+SELECT icao24, min(departure_time_ts) AS chain_start, count(*) AS legs,
+       list_concat([arg_min(departure_id, departure_time_ts)],
+                   list(arrival_id ORDER BY departure_time_ts)) AS facilities
+FROM numbered GROUP BY icao24, chain
+"""
+
+ROUTE_DISTANCE_CHECK_SQL = f"""
+WITH c AS (
+  SELECT f.icao24, f.departure_time_ts, f.departure_id, f.arrival_id, f.distance, f.duration,
+         CASE WHEN da.id IS NOT NULL AND aa.id IS NOT NULL THEN
+           {S.haversine('da.latitude_deg', 'da.longitude_deg', 'aa.latitude_deg', 'aa.longitude_deg')}
+         END AS expected_km,
+         CAST(floor((f.arrival_time_ts - f.departure_time_ts) / 60) AS BIGINT) AS expected_minutes
+  FROM flights f
+  LEFT JOIN airports da ON da.id = TRY_CAST(f.departure_id AS BIGINT)
+  LEFT JOIN airports aa ON aa.id = TRY_CAST(f.arrival_id AS BIGINT)
+)
+SELECT icao24, departure_time_ts, departure_id, arrival_id, distance, expected_km, duration,
+       expected_minutes
+FROM c
+WHERE expected_km IS NULL OR NOT coalesce(abs(distance - expected_km) <= 0.001, false)
+   OR NOT coalesce(expected_minutes = duration, false)
+"""
+
+HOURLY_AIRBORNE_COUNTS_SQL = """
+SELECT make_timestamp(CAST(floor(time_position / 3600) AS BIGINT) * 3600 * 1000000) AS hour,
+       count(*) AS reports,
+       count(DISTINCT icao24) FILTER (WHERE onground = false) AS airborne_aircraft,
+       count(DISTINCT icao24) FILTER (WHERE onground = true) AS ground_aircraft
+FROM positions WHERE time_position IS NOT NULL GROUP BY 1
+"""

@@ -117,3 +117,142 @@ smv AS (
          arg_min(id, (TRY_CAST(id AS BIGINT) IS NULL, TRY_CAST(id AS BIGINT), id)) AS id
   FROM smv GROUP BY kind, icao24, time_position
 )"""
+
+
+def strip_sql(expr: str) -> str:
+    """Outer whitespace removed; empty text becomes null."""
+    return f"nullif(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '')"
+
+
+def typed_sql(expr: str, spark_type: str) -> str:
+    """Text converted like :func:`aerotrack.functions.parsing.typed`, null when it does not convert."""
+    if spark_type == "string":
+        return expr
+    if spark_type in ("bigint", "int"):
+        target = "BIGINT" if spark_type == "bigint" else "INTEGER"
+        return (
+            f"(CASE WHEN regexp_matches({expr}, '^\\s*[+-]?\\d+\\s*$') "
+            f"THEN TRY_CAST(trim({expr}) AS {target}) END)"
+        )
+    if spark_type == "double":
+        return (
+            f"(CASE WHEN regexp_matches({expr}, "
+            f"'(?i)^\\s*[+-]?((\\d+(\\.\\d*)?|\\.\\d+)(e[+-]?\\d+)?|nan|inf|infinity)\\s*$') "
+            f"THEN TRY_CAST(trim({expr}) AS DOUBLE) END)"
+        )
+    if spark_type == "boolean":
+        low = f"lower(trim({expr}))"
+        return f"(CASE WHEN {low} = 'true' THEN true WHEN {low} = 'false' THEN false END)"
+    raise ValueError(spark_type)
+
+
+# The 17 landed position fields and their types, in landed order.
+FIELDS = [
+    ("icao24", "string"), ("callsign", "string"), ("origin_country", "string"),
+    ("time_position", "bigint"), ("last_contact", "bigint"), ("lon", "double"), ("lat", "double"),
+    ("baro_altitude", "double"), ("onground", "boolean"), ("velocity", "double"),
+    ("true_track", "double"), ("vertical_rate", "double"), ("sensors", "int"),
+    ("geo_altitude", "double"), ("squawk", "string"), ("spi", "boolean"), ("position_source", "int"),
+]
+
+# Snapshot documents flattened: one row per element of states.
+SNAPSHOT_ROWS = (
+    """
+docs AS (
+  SELECT file_name, poll_time,
+         CASE WHEN json_valid(payload) THEN json_extract(payload, '$.states') END AS states
+  FROM snapshots
+), st AS (
+  SELECT file_name, poll_time, states,
+         unnest(range(CAST(json_array_length(states) AS BIGINT))) AS i
+  FROM docs WHERE json_type(states) = 'ARRAY'
+), el AS (
+  SELECT file_name, poll_time, i, json_extract(states, '$[' || i || ']') AS s FROM st
+), snap AS (
+  SELECT file_name, poll_time, CAST(i AS INTEGER) AS state_index, """
+    + ",\n         ".join(
+        typed_sql(strip_sql(f"json_extract_string(s, '$[{k}]')"), t) + f" AS {n}"
+        for k, (n, t) in enumerate(FIELDS)
+    )
+    + """
+  FROM el
+)"""
+)
+
+# Landed CSV lines tokenised (quoted fields may hold commas; "" is one quote).
+CSV_LINES = (
+    """
+tok AS (
+  SELECT file_name, line_no,
+         list_transform(
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+           lambda f: CASE WHEN regexp_matches(f, '^".*"$')
+                     THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS f
+  FROM position_lines WHERE trim(line) <> ''
+), raw AS (
+  SELECT file_name, line_no, len(f) AS n, """
+    + ",\n         ".join(
+        f"CASE WHEN f[{k + 1}] IN ('None', '') THEN NULL ELSE f[{k + 1}] END AS r{k}"
+        for k in range(len(FIELDS))
+    )
+    + """
+  FROM tok
+), csv AS (
+  SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+         split_part(regexp_extract(file_name, '[^/]*$'), '_', 1) AS batch_hour, """
+    + ",\n         ".join(typed_sql(f"r{k}", t) + f" AS {n}" for k, (n, t) in enumerate(FIELDS))
+    + """,
+         n = 17 AND """
+    + " AND ".join(
+        f"(r{k} IS NULL OR {typed_sql(f'r{k}', t)} IS NOT NULL)" for k, (_, t) in enumerate(FIELDS)
+    )
+    + """ AS good
+  FROM raw
+)"""
+)
+
+
+def hourly_sql(rows: str, present: str, runs_filter: str = "") -> str:
+    """Movements of hourly runs, one row per kind, icao24, time (nearest, lowest id, earliest run).
+
+    ``rows`` is a CTE with icao24, time_position, onground, lat, lon, bh (batch hour
+    index); ``present`` a CTE with the hour indexes ``h`` that have rows.
+    """
+    run_cond = f"AND {runs_filter}" if runs_filter else ""
+    cand_dist = haversine("mv.lat", "mv.lon", "a.latitude_deg", "a.longitude_deg")
+    return f"""
+runs AS (SELECT h AS run FROM {present} WHERE h - 1 IN (SELECT h FROM {present}) {run_cond}),
+rr AS (SELECT x.*, run, x.bh = run AS cur FROM {rows} x JOIN runs ON x.bh = run OR x.bh = run - 1
+       WHERE x.time_position IS NOT NULL),
+hn AS (
+  SELECT *, lag(time_position) OVER w AS prev_t, lead(time_position) OVER w AS next_t,
+         lead(onground) OVER w AS next_og, lead(cur) OVER w AS next_cur
+  FROM rr WINDOW w AS (PARTITION BY run, icao24
+                       ORDER BY time_position, onground NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST, cur)
+), mv AS (
+  SELECT 'departure' AS kind, icao24, time_position, lat, lon, run FROM hn
+  WHERE onground AND next_og = false AND next_cur
+  UNION ALL SELECT 'departure', icao24, time_position, lat, lon, run FROM hn
+  WHERE onground = false AND cur AND (prev_t IS NULL OR time_position - prev_t > 900)
+  UNION ALL SELECT 'arrival', icao24, time_position, lat, lon, run FROM hn
+  WHERE onground = false AND next_og = true AND next_cur
+  UNION ALL SELECT 'arrival', icao24, time_position, lat, lon, run FROM hn
+  WHERE onground = false AND NOT cur AND (next_t IS NULL OR next_t - time_position > 900)
+), hc AS (
+  SELECT mv.kind, mv.icao24, mv.time_position, mv.run, a.id, {cand_dist} AS d
+  FROM mv, airports a WHERE {cand_dist} < 5
+), hb AS (
+  SELECT kind, icao24, time_position, arg_min(id, (d, id, run)) AS id, arg_min(run, (d, id, run)) AS run
+  FROM hc GROUP BY kind, icao24, time_position
+), hourly AS (
+  SELECT kind, icao24, time_position, CAST(id AS VARCHAR) AS id,
+         strftime(make_timestamp(CAST(run AS BIGINT) * 3600 * 1000000), '%Y-%m-%d-%H') AS batch_hour
+  FROM hb
+)"""
+
+
+# Position rows with their batch hour index, and the hours that have rows.
+POSITION_HOURS = """
+prow AS (SELECT icao24, time_position, onground, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon,
+                CAST(floor(epoch(poll_time) / 3600) AS BIGINT) AS bh FROM positions),
+phours AS (SELECT DISTINCT CAST(floor(epoch(poll_time) / 3600) AS BIGINT) AS h FROM positions)"""

@@ -57,3 +57,11 @@ def stream_hourly_position_counts(spark: SparkSession, data_dir: str) -> DataFra
         "window_start timestamp, icao24 string, n bigint, batch_id bigint"
     ).parquet(sink)
     return hourly_counts(partials)
+
+
+# Reference SQL (DuckDB) for the final counts.
+STREAM_HOURLY_POSITION_COUNTS_SQL = """
+SELECT make_timestamp(CAST(floor(epoch(poll_time) / 3600) AS BIGINT) * 3600 * 1000000) AS window_start,
+       count(*) AS reports, count(DISTINCT icao24) AS aircraft
+FROM positions GROUP BY 1
+"""

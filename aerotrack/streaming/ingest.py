@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotrack.functions.timekeys import hour_key
+from aerotrack.plans import sqlparts as S
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
 from aerotrack.sources.snapshots import SNAPSHOT_ROW_COLUMNS, flatten_snapshots
@@ -46,3 +47,10 @@ def snapshot_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     land_in_waves(docs, landing, lambda: ingest_stream(spark, landing, sink, checkpoint, docs.schema))
     schema = tables.with_fields(flatten_snapshots(docs).schema, ("batch_hour", "string"))
     return spark.read.schema(schema).parquet(sink).select(*SNAPSHOT_ROW_COLUMNS, "batch_hour")
+
+
+# Reference SQL (DuckDB) for the final sink contents.
+SNAPSHOT_STREAM_INGEST_SQL = f"""
+WITH {S.SNAPSHOT_ROWS}
+SELECT *, {S.hour_of_ts('poll_time')} AS batch_hour FROM snap
+"""

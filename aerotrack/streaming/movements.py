@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from aerotrack.functions.timekeys import hour_index, hour_key
 from aerotrack.operators.movements import hourly_movements
 from aerotrack.operators.tracks import clean_positions
+from aerotrack.plans import hourly
 from aerotrack.plans.flights import new_flights
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
@@ -268,3 +269,14 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position rows that arrived after the watermark had closed their hour."""
     stream = _run(spark, data_dir)
     return spark.read.schema(LATE_SCHEMA).parquet(stream.late)
+
+
+# Reference SQL (DuckDB): the stream's final rows equal the one-pass backfill.
+STREAM_MOVEMENTS_SQL = hourly.MOVEMENT_BACKFILL_SQL
+
+STREAM_AIRPORT_ACTIVITY_SQL = f"""
+WITH b AS ({hourly.MOVEMENT_BACKFILL_SQL})
+SELECT id, batch_hour, count(*) FILTER (WHERE kind = 'departure') AS departures,
+       count(*) FILTER (WHERE kind = 'arrival') AS arrivals
+FROM b GROUP BY id, batch_hour
+"""
