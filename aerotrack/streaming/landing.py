@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per landed file, so one wave still arrives as several files (micro-batches).
-ROWS_PER_FILE = 2000
+# Files each wave lands as, so one wave still arrives as several micro-batches.
+FILES_PER_WAVE = 6
 
 
-def land(df: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Append ``df`` to the landing folder as Parquet files of at most ``rows_per_file`` rows."""
-    df.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+def land(df: DataFrame, folder: str, files: int = FILES_PER_WAVE) -> None:
+    """Append ``df`` to the landing folder as about ``files`` Parquet files, in its row order."""
+    rows = df.count()
+    per_file = max(1, -(-rows // files))
+    df.write.mode("append").option("maxRecordsPerFile", per_file).parquet(folder)
 
 
 def poll_midpoint(df: DataFrame, time_col: str = "poll_time"):

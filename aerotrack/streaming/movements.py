@@ -7,7 +7,8 @@ rules need each aircraft's neighbours across the hour boundary. So every micro-b
 1. lands its rows under its batch id, partitioned by batch hour (poll time);
 2. advances a watermark: the latest poll time seen minus the allowed lateness;
 3. runs the hourly job for every hour the watermark has closed, reading the two
-   landed hours it needs, and overwrites that hour's movements;
+   landed hours it needs, and writes that hour's movements under the batch id; the
+   latest batch that ran an hour is the one that counts;
 4. reruns an already closed hour (and the hour after it) when rows for it arrive
    late, and records those late rows.
 
@@ -26,7 +27,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrack.functions.timekeys import hour_index, hour_key
+from aerotrack.functions.timekeys import hour_index, hour_index_key, hour_key
 from aerotrack.operators.movements import hourly_movements
 from aerotrack.operators.tracks import clean_positions
 from aerotrack.plans import hourly
@@ -42,7 +43,9 @@ FILES_PER_TRIGGER = 2
 MOVEMENT_SCHEMA = (
     "kind string, icao24 string, time_position bigint, id string, distance_km double"
 )
-PROGRESS_SCHEMA = "batch_id bigint, max_poll bigint, seen array<bigint>, closed array<bigint>"
+PROGRESS_SCHEMA = (
+    "batch_id bigint, max_poll bigint, seen array<bigint>, closed array<bigint>, ran array<bigint>"
+)
 # Progress-log ids before the first and after the last micro-batch.
 START_BATCH = -1
 FINAL_BATCH = 2**62
@@ -90,7 +93,10 @@ class MovementStream:
 
     def init_state(self) -> None:
         """Create the progress log and the late-row folder, so reads always find them."""
-        self._save(START_BATCH, None, set(), set())
+        self._save(START_BATCH, None, set(), set(), set())
+        self.spark.createDataFrame([], MOVEMENT_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.movements}/batch_id={START_BATCH}/batch_hour=none"
+        )
         self.spark.createDataFrame([], LATE_SCHEMA).write.mode("overwrite").parquet(
             f"{self.late}/batch_id={START_BATCH}"
         )
@@ -104,8 +110,8 @@ class MovementStream:
         r = rows[0]
         return r.max_poll, set(r.seen or []), set(r.closed or [])
 
-    def _save(self, batch_id: int, max_poll, seen: set[int], closed: set[int]) -> None:
-        row = [(batch_id, max_poll, sorted(seen), sorted(closed))]
+    def _save(self, batch_id: int, max_poll, seen: set[int], closed: set[int], ran: set[int]) -> None:
+        row = [(batch_id, max_poll, sorted(seen), sorted(closed), sorted(ran))]
         self.spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
             f"{self.progress}/batch={batch_id}"
         )
@@ -121,8 +127,8 @@ class MovementStream:
     def _key(hour: int) -> str:
         return datetime.fromtimestamp(hour * 3600, tz=timezone.utc).strftime("%Y-%m-%d-%H")
 
-    def run_hours(self, hours: set[int], seen: set[int]) -> None:
-        """Rerun the hourly job for ``hours`` and overwrite each hour's movements."""
+    def run_hours(self, hours: set[int], seen: set[int], batch_id: int) -> None:
+        """Run the hourly job for ``hours``; their movements are written under ``batch_id``."""
         if not hours:
             return
         need = set(hours) | {h - 1 for h in hours}
@@ -131,13 +137,9 @@ class MovementStream:
         moves = hourly_movements(
             clean_positions(rows), present, self.airports, runs=sorted(hours), per_run=True
         )
-        staged = fresh_dir(self.spark, "movement_stream_stage")
-        moves.write.partitionBy("batch_hour").parquet(staged)
-        for h in sorted(hours):
-            key = self._key(h)
-            part = self.spark.read.schema(MOVEMENT_SCHEMA + ", batch_hour string").parquet(staged)
-            part = part.where(F.col("batch_hour") == key).drop("batch_hour")
-            part.write.mode("overwrite").parquet(f"{self.movements}/batch_hour={key}")
+        moves.write.mode("overwrite").partitionBy("batch_hour").parquet(
+            f"{self.movements}/batch_id={batch_id}"
+        )
         if self.refresh_flights:
             self._refresh(sorted(hours)[-1])
 
@@ -178,21 +180,32 @@ class MovementStream:
             mark = max_poll - LATENESS_SECONDS
             newly = {h for h in seen - closed if (h + 1) * 3600 <= mark}
         rerun = {h for h in late_hours} | {h + 1 for h in late_hours if h + 1 in closed}
-        self.run_hours(newly | rerun, seen)
-        self._save(batch_id, max_poll, seen, closed | newly)
+        # The progress row is written after the movements, so a batch that failed half
+        # way is simply run again.
+        self.run_hours(newly | rerun, seen, batch_id)
+        self._save(batch_id, max_poll, seen, closed | newly, newly | rerun)
 
     def close_all(self) -> None:
         """Close every hour still open once the source has drained."""
         max_poll, seen, closed = self._state(FINAL_BATCH)
-        self.run_hours(seen - closed, seen)
-        self._save(FINAL_BATCH, max_poll, seen, seen)
+        self.run_hours(seen - closed, seen, FINAL_BATCH)
+        self._save(FINAL_BATCH, max_poll, seen, seen, seen - closed)
 
     # -- results -------------------------------------------------------------
 
     def read_movements(self, deduplicate: bool = True) -> DataFrame:
-        moves = self.spark.read.schema(MOVEMENT_SCHEMA + ", batch_hour string").parquet(
-            self.movements
+        """Each hour's movements from the latest batch that ran the hour."""
+        log = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
+        latest = (
+            log.select("batch_id", F.explode("ran").alias("_h"))
+            .groupBy("_h")
+            .agg(F.max("batch_id").alias("batch_id"))
+            .select("batch_id", hour_index_key("_h").alias("batch_hour"))
         )
+        written = self.spark.read.schema(
+            MOVEMENT_SCHEMA + ", batch_id bigint, batch_hour string"
+        ).parquet(self.movements)
+        moves = written.join(F.broadcast(latest), ["batch_id", "batch_hour"], "left_semi")
         if not deduplicate:
             return moves.select("kind", "icao24", "time_position", "id", "batch_hour")
         best = moves.groupBy("kind", "icao24", "time_position").agg(
