@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+_MEASURED: dict[tuple, bool] = {}
+
+
 def at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than needed)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads no more than needed).
+
+    The answer is remembered for the same plan over the same input files, so a
+    dimension checked by several joins of one job is counted once.
+    """
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _MEASURED:
+        _MEASURED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _MEASURED[key]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

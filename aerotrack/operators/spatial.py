@@ -27,7 +27,7 @@ from aerotrack.functions.geo import (
     haversine_km,
     reach_cells,
 )
-from aerotrack.operators.sizing import MAX_BROADCAST_ROWS
+from aerotrack.operators.sizing import MAX_BROADCAST_ROWS, at_most
 
 # Widening of the cell reach so floating-point rounding can never drop a pair (1 mm).
 _REACH_SLACK_KM = 1e-6
@@ -68,7 +68,7 @@ def _lookup(
     side_km: float,
     lat: str,
     lon: str,
-    max_broadcast_rows: int,
+    small_index: bool,
 ) -> DataFrame:
     cell = grid_cell(lat, lon, side_km)
     keyed = points.select(
@@ -80,14 +80,18 @@ def _lookup(
     idx = index.select(
         F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), F.col("cz").alias("_cz"), "_facs"
     )
-    # The bound is on facility entries, not cells: arrays can be long at coarse levels.
-    entries = index.agg(F.sum(F.size("_facs")).alias("n")).first()["n"] or 0
-    if entries <= max_broadcast_rows:
+    if small_index:
         idx = F.broadcast(idx)
     joined = keyed.join(idx, ["_cx", "_cy", "_cz"], "left")
     return joined.drop("_cx", "_cy", "_cz")
 
 
+def index_fits(facilities: DataFrame, cells_per_facility: int, max_entries: int) -> bool:
+    """Whether a cell index may be broadcast: each facility is listed in at most
+    ``cells_per_facility`` cells, so a measured facility count bounds its size."""
+    return at_most(facilities, max_entries // cells_per_facility)
+
+
 def _scored(lat: str, lon: str) -> Column:
     """The looked-up facilities with ``distance_km`` from the point, as an array."""
     return F.transform(
@@ -116,7 +120,8 @@ def with_candidates(
     reach = radius_km + _REACH_SLACK_KM
     side = 2 * reach
     index = facility_index(facilities, reach, side, payload=payload)
-    looked = _lookup(points, index, side, lat, lon, max_broadcast_rows)
+    small = index_fits(facilities, 8, max_broadcast_rows)
+    looked = _lookup(points, index, side, lat, lon, small)
     cands = F.filter(_scored(lat, lon), lambda c: c["distance_km"] < radius_km)
     return looked.withColumn("_cands", cands).drop("_facs")
 
@@ -196,9 +201,10 @@ def nearest_any_distance(
     has_coord = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     results = [points.where(~has_coord).withColumn("nearest_km", F.lit(None).cast("double"))]
     pending = points.where(has_coord)
+    small = index_fits(facilities, 27, max_broadcast_rows)
     for i, side in enumerate(levels_km):
         index = facility_index(facilities, side, side)
-        looked = _lookup(pending, index, side, lat, lon, max_broadcast_rows)
+        looked = _lookup(pending, index, side, lat, lon, small)
         best = F.array_min(F.transform(_scored(lat, lon), lambda x: x["distance_km"]))
         scored = looked.withColumn("nearest_km", best).drop("_facs")
         last = i == len(levels_km) - 1
