@@ -27,6 +27,8 @@ from aerotrack.operators.spatial import radius_join, with_nearest
 from aerotrack.operators.tracks import GAP_SECONDS, fire_rules, track_neighbours
 
 MATCHED_COLUMNS = ["kind", "icao24", "time_position", "id"]
+# Time buckets inside one hourly run.
+RUN_BUCKET_SECONDS = 1200
 HOURLY_COLUMNS = ["kind", "icao24", "time_position", "id", "batch_hour"]
 
 
@@ -106,8 +108,10 @@ def hourly_reports(
     ok = broadcast_if_small(runnable_hours(present)).withColumnRenamed("_run", "run")
     rows = rows.join(ok, "run", "left_semi")
     rows = rows.withColumn("_cur", F.col("_b") == F.col("run"))
+    # Each run already splits an aircraft by hour; time buckets split it further so a
+    # busy address's two hours are never sorted in one task.
     neigh = track_neighbours(
-        rows, keys=("run", "icao24"), extra_order=("_cur",), bucket_seconds=None
+        rows, keys=("run", "icao24"), extra_order=("_cur",), bucket_seconds=RUN_BUCKET_SECONDS
     )
     cur = F.col("_cur")
     next_cur = F.coalesce(F.col(NEXT)["_cur"], F.lit(False))

@@ -15,11 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Movements are sparse in time: one bucket per day keeps buckets well filled.
+# Movements are sparse in time; hour buckets still keep one busy address's movements
+# spread over many tasks.
 DAY_SECONDS = 86400
+HOUR_SECONDS = 3600
 
 
 def next_at_or_after(
@@ -29,7 +31,7 @@ def next_at_or_after(
     left_time: str,
     right_time: str,
     right_values: Sequence[str] = (),
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = HOUR_SECONDS,
     name: str = "_match",
 ) -> DataFrame:
     """Add ``name``: struct(time, *right_values) of the first right row at or after each left row.
@@ -100,7 +102,3 @@ def next_at_or_after(
         F.coalesce(F.col("_within"), F.col("_later")).alias(name),
     )
 
-
-def rank_min(col: Column) -> Column:
-    """Alias kept for readability where a struct minimum is taken."""
-    return F.min(col)
