@@ -90,15 +90,19 @@ def reach_cells(lat, lon, reach_km: float, side_km: float) -> Column:
 
 
 def register_sql_functions(spark: SparkSession) -> None:
-    """Register ``gcd_distance(lat1, lon1, lat2, lon2)`` for use in Spark SQL text."""
+    """Register ``gcd_distance(lat1, lon1, lat2, lon2)`` (km) for use in Spark SQL text.
+
+    Same formula as :func:`haversine_km`; a null coordinate gives a null distance.
+    """
+    h = (
+        "POW(SIN(RADIANS(lat2 - lat1) / 2), 2) + COS(RADIANS(lat1)) * COS(RADIANS(lat2)) "
+        "* POW(SIN(RADIANS(lon2 - lon1) / 2), 2)"
+    )
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION gcd_distance(
             lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE)
         RETURNS DOUBLE
-        RETURN 2 * {EARTH_RADIUS_KM} * ASIN(SQRT(LEAST(1D,
-            POW(SIN(RADIANS(lat2 - lat1) / 2), 2)
-            + COS(RADIANS(lat1)) * COS(RADIANS(lat2))
-              * POW(SIN(RADIANS(lon2 - lon1) / 2), 2))))
+        RETURN 2 * {EARTH_RADIUS_KM} * ASIN(SQRT(CASE WHEN {h} > 1 THEN 1D ELSE {h} END))
         """
     )

@@ -110,7 +110,8 @@ def refresh_flight_table(
 def flight_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to a copy of the flight table the flights whose departure it lacks; a rerun adds nothing."""
     table_path = fresh_dir(spark, "flight_table")
-    flights(spark, data_dir).write.parquet(table_path)
+    tables.ensure_flight_table(spark, table_path)
+    flights(spark, data_dir).write.mode("append").parquet(table_path)
     moves = movements(spark, data_dir)
     apt = airports(spark, data_dir)
     appended = refresh_flight_table(spark, table_path, moves, apt, "flight_refresh")

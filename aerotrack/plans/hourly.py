@@ -145,7 +145,8 @@ def hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = sorted(r.h for r in runnable.collect())
     table = _stored_movement_table(spark, data_dir)
     flights_path = fresh_dir(spark, "flight_table")
-    tables.flights(spark, data_dir).write.parquet(flights_path)
+    tables.ensure_flight_table(spark, flights_path)
+    tables.flights(spark, data_dir).write.mode("append").parquet(flights_path)
     appended = []
     for h in hours:
         write_movement_hour(runs, table, h)

@@ -6,6 +6,7 @@ widen columns, so Catalyst still pushes filters and column pruning into the scan
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -97,6 +98,27 @@ FLIGHT_COLUMNS = [
 ]
 
 
+# The flight table's columns and types.
+FLIGHT_DDL = (
+    "icao24 string, departure_time_ts bigint, arrival_time_ts bigint, departure_time timestamp, "
+    "arrival_time timestamp, departure_id string, arrival_id string, departure_name string, "
+    "departure_country string, arrival_name string, arrival_country string, duration bigint, "
+    "distance double"
+)
+
+
+def ensure_flight_table(spark: SparkSession, location: str) -> DataFrame:
+    """The flight table at ``location``, created empty with its 13 columns if it is absent.
+
+    Later steps read the table by location, so a first refresh needs it to exist.
+    """
+    try:
+        return spark.read.schema(FLIGHT_DDL).parquet(location)
+    except AnalysisException:
+        spark.createDataFrame([], FLIGHT_DDL).write.mode("ignore").parquet(location)
+        return spark.read.schema(FLIGHT_DDL).parquet(location)
+
+
 def with_fields(schema: StructType, *fields: tuple[str, str]) -> StructType:
     """A new schema: ``schema`` plus the given (name, type) fields (the input is not changed)."""
     extra = {"string": StringType(), "bigint": LongType(), "timestamp": TimestampType()}

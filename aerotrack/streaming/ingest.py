@@ -20,22 +20,35 @@ from aerotrack.streaming.landing import land_in_waves
 FILES_PER_TRIGGER = 2
 
 
-def ingest_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, doc_schema) -> None:
-    """Process every document landed so far, then stop (the checkpoint keeps the progress)."""
+def ingest_stream(
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    doc_schema,
+    every: str | None = None,
+):
+    """Ingest landed documents into the sink partitioned by batch hour.
+
+    With ``every`` (for example "2 minutes", the polling cadence) the query keeps
+    running and is returned; without it, every document landed so far is processed
+    and the call returns when done. The checkpoint keeps the progress either way.
+    """
     docs = (
         spark.readStream.schema(doc_schema)
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
         .parquet(landing)
     )
     rows = flatten_snapshots(docs).withColumn("batch_hour", hour_key("poll_time"))
-    query = (
+    writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("batch_hour")
-        .trigger(availableNow=True)
-        .start(sink)
     )
-    query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start(sink)
+    writer.trigger(availableNow=True).start(sink).awaitTermination()
+    return None
 
 
 def snapshot_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

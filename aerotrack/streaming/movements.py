@@ -227,19 +227,26 @@ class MovementStream:
         )
 
 
-def run_position_stream(stream: MovementStream, landing: str, checkpoint: str, schema) -> None:
+def run_position_stream(
+    stream: MovementStream, landing: str, checkpoint: str, schema, every: str | None = None
+):
+    """Feed landed position files through ``stream.process``.
+
+    With ``every`` (for example "10 minutes") the query keeps running and is returned;
+    without it, the files landed so far are processed and the call returns.
+    """
     source = (
         stream.spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
         .parquet(landing)
     )
-    query = (
-        source.writeStream.foreachBatch(stream.process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    writer = source.writeStream.foreachBatch(stream.process).option(
+        "checkpointLocation", checkpoint
     )
-    query.awaitTermination()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return None
 
 
 def _run(spark: SparkSession, data_dir: str, refresh_flights: bool = False) -> MovementStream:

@@ -187,3 +187,29 @@ def test_incremental_refresh_pairs_with_all_arrivals(spark):
     later = moves + [("departure", "a1", 1000, "4"), ("arrival", "a1", 2000, "1")]
     third = new_flights(_moves(spark, later), apt, table).collect()
     assert {(f.departure_time_ts, f.arrival_time_ts) for f in third} == {(1000, 2000)}
+
+
+def test_sql_distance_function_equals_column_function(spark):
+    from aerotrack.functions.geo import haversine_km, register_sql_functions
+
+    register_sql_functions(spark)
+    pairs = [(10.0, 20.0, 11.0, 20.0), (0.0, 179.99, 0.0, -179.99), (89.99, 0.0, 89.99, 180.0),
+             (1.0, 1.0, 1.0, 1.0), (None, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(pairs, "a double, b double, c double, d double")
+    rows = df.select(
+        F.expr("gcd_distance(a, b, c, d)").alias("sql"), haversine_km("a", "b", "c", "d").alias("col")
+    ).collect()
+    for r in rows[:-1]:
+        assert r.sql == pytest.approx(r.col, abs=1e-9)
+    assert rows[-1].sql is None and rows[-1].col is None
+    assert rows[0].col == pytest.approx(111.195, abs=1e-3)
+
+
+def test_flight_table_is_created_when_absent(spark):
+    from aerotrack.session import fresh_dir
+    from aerotrack.sources.tables import FLIGHT_COLUMNS, ensure_flight_table
+
+    path = fresh_dir(spark, "test_flight_table")
+    first = ensure_flight_table(spark, path)
+    assert first.columns == FLIGHT_COLUMNS and first.count() == 0
+    assert ensure_flight_table(spark, path).count() == 0
