@@ -116,7 +116,8 @@ def flight_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=["distance"], outputCol="features"),
-            LinearRegression(labelCol="label"),
+            # Huber loss: pairings with implausible durations do not drag the fit.
+            LinearRegression(labelCol="label", loss="huber"),
         ]
     ).fit(train)
     test = fl.select("icao24", "departure_time_ts", "arrival_id", "duration", "distance").where(

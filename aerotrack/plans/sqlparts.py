@@ -212,7 +212,7 @@ tok AS (
 )
 
 
-def hourly_sql(rows: str, present: str, runs_filter: str = "") -> str:
+def hourly_sql(rows: str, present: str, runs_filter: str = "", per_run: bool = False) -> str:
     """Movements of hourly runs, one row per kind, icao24, time (nearest, lowest id, earliest run).
 
     ``rows`` is a CTE with icao24, time_position, onground, lat, lon, bh (batch hour
@@ -242,8 +242,8 @@ hn AS (
   SELECT mv.kind, mv.icao24, mv.time_position, mv.run, a.id, {cand_dist} AS d
   FROM mv, airports a WHERE {cand_dist} < 5
 ), hb AS (
-  SELECT kind, icao24, time_position, arg_min(id, (d, id, run)) AS id, arg_min(run, (d, id, run)) AS run
-  FROM hc GROUP BY kind, icao24, time_position
+  {"SELECT kind, icao24, time_position, arg_min(id, (d, id)) AS id, run FROM hc GROUP BY kind, icao24, time_position, run" if per_run else
+   "SELECT kind, icao24, time_position, arg_min(id, (d, id, run)) AS id, arg_min(run, (d, id, run)) AS run FROM hc GROUP BY kind, icao24, time_position"}
 ), hourly AS (
   SELECT kind, icao24, time_position, CAST(id AS VARCHAR) AS id,
          strftime(make_timestamp(CAST(run AS BIGINT) * 3600 * 1000000), '%Y-%m-%d-%H') AS batch_hour
