@@ -167,23 +167,32 @@ class MovementStream:
         ).first()
         max_prev, seen, closed = self._state(batch_id)
         hours = set(stats.hours or [])
-        seen = seen | hours
-        max_poll = max([x for x in (max_prev, stats.max_poll) if x is not None], default=None)
-        late_hours = hours & closed
+        # A row is late when the watermark had already passed its hour, whether or not
+        # that hour had any rows then.
+        mark_prev = None if max_prev is None else max_prev - LATENESS_SECONDS
+        late_hours = {
+            h for h in hours if h in closed or (mark_prev is not None and (h + 1) * 3600 <= mark_prev)
+        }
         if late_hours:
             keys = [self._key(h) for h in late_hours]
             rows.where(F.col("batch_hour").isin(keys)).withColumn(
                 "arrived_batch", F.lit(batch_id)
             ).write.mode("overwrite").parquet(f"{self.late}/batch_id={batch_id}")
+        seen = seen | hours
+        max_poll = max([x for x in (max_prev, stats.max_poll) if x is not None], default=None)
         newly = set()
         if max_poll is not None:
             mark = max_poll - LATENESS_SECONDS
             newly = {h for h in seen - closed if (h + 1) * 3600 <= mark}
-        rerun = {h for h in late_hours} | {h + 1 for h in late_hours if h + 1 in closed}
+        # New rows for hour h change the runs of h and of h + 1 (which reads h as its
+        # previous hour); closed runs among them are run again.
+        closed_now = closed | newly | late_hours
+        rerun = {h for h in late_hours} | {h + 1 for h in hours if h + 1 in closed}
+        ran = (newly | rerun) & seen
         # The progress row is written after the movements, so a batch that failed half
         # way is simply run again.
-        self.run_hours(newly | rerun, seen, batch_id)
-        self._save(batch_id, max_poll, seen, closed | newly, newly | rerun)
+        self.run_hours(ran, seen, batch_id)
+        self._save(batch_id, max_poll, seen, closed_now & seen, ran)
 
     def close_all(self) -> None:
         """Close every hour still open once the source has drained."""

@@ -31,3 +31,32 @@ def test_count_stream_replay_does_not_double_count(spark, small_dir):
     partials = spark.read.schema("window_start timestamp, icao24 string, n bigint, batch_id bigint").parquet(sink)
     total = hourly_counts(partials).agg({"reports": "sum"}).first()[0]
     assert total == pos.count()
+
+
+def test_movement_stream_reruns_hours_when_rows_arrive_late(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from aerotrack.functions.timekeys import hour_key
+    from aerotrack.plans.hourly import MOVEMENT_BACKFILL_SQL
+    from aerotrack.streaming.movements import MovementStream, run_position_stream
+    from conftest import duck_views
+    from helpers import assert_same_rows
+
+    pos = tables.positions(spark, small_dir).select(*tables.POSITION_COLUMNS, "poll_time")
+    hours = sorted(r.h for r in pos.select(hour_key("poll_time").alias("h")).distinct().collect())
+    held_back = hours[3]
+    base = fresh_dir(spark, "test_movement_stream")
+    stream = MovementStream(spark, tables.airports(spark, small_dir), base)
+    stream.init_state()
+    landing, ck = f"{base}/landing", f"{base}/checkpoint"
+    late = hour_key("poll_time") == held_back
+    land(pos.where(~late), landing)
+    run_position_stream(stream, landing, ck, pos.schema)
+    land(pos.where(late), landing)
+    run_position_stream(stream, landing, ck, pos.schema)
+    stream.close_all()
+
+    late_rows = spark.read.parquet(stream.late).where(F.col("batch_hour") == held_back)
+    assert late_rows.count() == pos.where(late).count()
+    expected = duck_views(small_dir).execute(MOVEMENT_BACKFILL_SQL).fetchall()
+    assert_same_rows(stream.read_movements().collect(), expected)
