@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotrack.functions.geo import haversine_km
 from aerotrack.operators import tracks as T
 from aerotrack.operators.flights import build_flights, served_airports as _served
 from aerotrack.operators.movements import nearest_single, nearest_with_ties
@@ -136,16 +137,19 @@ def positions_to_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 _SLICE_SECONDS = 3600
 
 
-def flight_reports(flights: DataFrame, reports: DataFrame) -> DataFrame:
+def flight_reports(flights: DataFrame, reports: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Reports of the same aircraft with a fix time inside each flight, ends included.
 
     Each flight is listed in every hour slice it spans; a report looks up its own
-    slice. Output: the report columns plus departure_time_ts and arrival_time_ts.
+    slice, so an aircraft's reports are joined per (aircraft, hour), never per aircraft.
+    Output: the report columns plus departure_time_ts, arrival_time_ts and ``carry``.
+    Every flight keeps at least one report: the one its departure was detected from.
     """
     slices = flights.select(
         "icao24",
         "departure_time_ts",
         "arrival_time_ts",
+        *carry,
         F.explode(
             F.sequence(
                 F.floor(F.col("departure_time_ts") / _SLICE_SECONDS),
@@ -183,16 +187,14 @@ def flight_position_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance flown along each flight's reported track against the airport-to-airport distance."""
-    from aerotrack.functions.geo import haversine_km
-
     flights = _day_flights(spark, data_dir).select(
         "icao24", "departure_time_ts", "arrival_time_ts", "distance"
     )
     reps = positions(spark, data_dir).select("icao24", "time_position", "lat", "lon")
     inside = (
-        flight_reports(flights.drop("distance"), reps)
+        flight_reports(flights, reps, carry=("distance",))
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .select("icao24", "departure_time_ts", "time_position", "lat", "lon")
+        .select("icao24", "departure_time_ts", "distance", "time_position", "lat", "lon")
         .distinct()
     )
     neigh = with_neighbours(
@@ -202,11 +204,10 @@ def flight_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
         haversine_km(F.col("lat"), F.col("lon"), F.col(NEXT)["lat"], F.col(NEXT)["lon"]),
         F.lit(0.0),
     )
-    per = neigh.groupBy("icao24", "departure_time_ts").agg(
+    per = neigh.groupBy("icao24", "departure_time_ts", "distance").agg(
         F.count(F.lit(1)).alias("points"), F.sum(step).alias("path_km")
     )
-    out = per.join(flights.drop("arrival_time_ts"), ["icao24", "departure_time_ts"], "inner")
-    return out.select(
+    return per.select(
         "icao24",
         "departure_time_ts",
         "points",
@@ -220,25 +221,23 @@ def callsign_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The callsign each flight's reports used most (ties to the smallest text)."""
     flights = _day_flights(spark, data_dir).select("icao24", "departure_time_ts", "arrival_time_ts")
     reps = positions(spark, data_dir).select("icao24", "time_position", "callsign")
-    inside = flight_reports(flights, reps).withColumn(
-        "cs", F.regexp_replace("callsign", r"^\s+|\s+$", "")
-    )
-    named = inside.where(
-        F.col("cs").isNotNull() & (F.col("cs") != "") & (F.col("cs") != "None")
-    )
-    counts = named.groupBy("icao24", "departure_time_ts", "cs").agg(F.count(F.lit(1)).alias("n"))
+    cs = F.regexp_replace("callsign", r"^\s+|\s+$", "")
+    named = F.when(cs.isNotNull() & (cs != "") & (cs != "None"), cs)
+    inside = flight_reports(flights, reps).withColumn("cs", named)
+    # Per (flight, callsign) first, so a flight's reports are combined before the shuffle;
+    # reports without a usable callsign keep the flight in the result.
+    counts = inside.groupBy("icao24", "departure_time_ts", "cs").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("icao24", "departure_time_ts").agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("cs").alias("cs"))).alias("_b"),
-        F.count(F.lit(1)).alias("callsigns"),
-    )
-    out = flights.select("icao24", "departure_time_ts").join(
-        best, ["icao24", "departure_time_ts"], "left"
+        F.min(
+            F.when(F.col("cs").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("cs").alias("cs")))
+        ).alias("_b"),
+        F.count("cs").alias("callsigns"),
     )
-    return out.select(
+    return best.select(
         "icao24",
         "departure_time_ts",
         F.col("_b.cs").alias("callsign"),
-        F.coalesce("callsigns", F.lit(0)).cast("bigint").alias("callsigns"),
+        F.col("callsigns").cast("bigint").alias("callsigns"),
     )
 
 
