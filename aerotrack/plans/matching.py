@@ -10,6 +10,8 @@ from aerotrack.operators import tracks as T
 from aerotrack.operators.flights import build_flights, served_airports as _served
 from aerotrack.operators.movements import nearest_single, nearest_with_ties
 from aerotrack.operators.neighbours import NEXT, with_neighbours
+from aerotrack.operators.pairing import next_at_or_after
+from aerotrack.operators.suffix import suffix_totals
 from aerotrack.operators.spatial import (
     nearest_any_distance,
     radius_join,
@@ -132,112 +134,151 @@ def positions_to_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _day_flights(spark, data_dir)
 
 
-# Flights are cut into hour slices so a report finds its flights by an equi-join on
-# (aircraft, hour) instead of a range join per aircraft.
-_SLICE_SECONDS = 3600
+def reports_in_flights(flights: DataFrame, reports: DataFrame) -> DataFrame:
+    """Reports that lie inside a flight, tagged with the arrival their flights end at.
 
+    A flight runs from its departure to the first arrival at or after it. Flights of
+    one aircraft that end at different arrivals therefore never overlap, and flights
+    that share an arrival are nested ranges ending there. So every report belongs to
+    at most one such group: the one with the first arrival at or after the report,
+    if the report is not earlier than the group's first departure. An as-of lookup
+    finds it, so reports are never paired with every flight of their aircraft.
+    Output: the report columns plus ``_arrival``.
+    """
+    groups = flights.groupBy("icao24", "arrival_time_ts").agg(
+        F.min("departure_time_ts").alias("_start")
+    )
+    reps = reports.where(F.col("time_position").isNotNull())
+    found = next_at_or_after(
+        reps, groups, ["icao24"], "time_position", "arrival_time_ts", ["_start"]
+    )
+    return found.where(F.col("_match._start") <= F.col("time_position")).select(
+        *reps.columns, F.col("_match.time").alias("_arrival")
+    )
 
-def flight_reports(flights: DataFrame, reports: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Reports of the same aircraft with a fix time inside each flight, ends included.
 
-    Each flight is listed in every hour slice it spans; a report looks up its own
-    slice, so an aircraft's reports are joined per (aircraft, hour), never per aircraft.
-    Output: the report columns plus departure_time_ts, arrival_time_ts and ``carry``.
-    Every flight keeps at least one report: the one its departure was detected from.
+def _stored_day_flights(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The position day's flights, computed once and written to the checkpoint folder.
+
+    The jobs below read the flights three times (groups, markers, result); the cut
+    keeps them from re-running the whole track and matching plan for each read.
     """
-    slices = flights.select(
-        "icao24",
-        "departure_time_ts",
-        "arrival_time_ts",
-        *carry,
-        F.explode(
-            F.sequence(
-                F.floor(F.col("departure_time_ts") / _SLICE_SECONDS),
-                F.floor(F.col("arrival_time_ts") / _SLICE_SECONDS),
-            )
-        ).alias("_slice"),
+    flights = _day_flights(spark, data_dir).select(
+        "icao24", "departure_time_ts", "arrival_time_ts", *columns
     )
-    reps = reports.where(F.col("time_position").isNotNull()).withColumn(
-        "_slice", F.floor(F.col("time_position") / _SLICE_SECONDS)
+    return checkpointed(spark, flights)
+
+
+def _flight_markers(flights: DataFrame, *extra: str) -> DataFrame:
+    return flights.select(
+        "icao24", F.col("arrival_time_ts").alias("_arrival"), "departure_time_ts", *extra
     )
-    joined = reps.join(slices, ["icao24", "_slice"], "inner")
-    return joined.where(
-        (F.col("time_position") >= F.col("departure_time_ts"))
-        & (F.col("time_position") <= F.col("arrival_time_ts"))
-    ).drop("_slice")
 
 
 def flight_position_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per flight of the position day: reports flown, airborne reports and top altitude."""
-    flights = _day_flights(spark, data_dir).select("icao24", "departure_time_ts", "arrival_time_ts")
+    """Per flight of the position day: reports flown, airborne reports and top altitude.
+
+    A flight's reports are those of its group at or after its departure, so the
+    counts and the maximum are suffix totals within the group.
+    """
+    flights = _stored_day_flights(spark, data_dir)
     reps = positions(spark, data_dir).select("icao24", "time_position", "onground", "baro_altitude")
-    inside = flight_reports(flights, reps)
-    return inside.groupBy("icao24", "departure_time_ts").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.sum((F.col("onground") == F.lit(False)).cast("bigint")).alias("airborne_reports"),
-        F.max("baro_altitude").cast("double").alias("max_baro_altitude"),
-    ).select(
+    inside = reports_in_flights(flights, reps)
+    totals = suffix_totals(
+        inside,
+        _flight_markers(flights),
+        ["icao24", "_arrival"],
+        "time_position",
+        "departure_time_ts",
+        sums={
+            "reports": F.lit(1).cast("bigint"),
+            "airborne_reports": (F.col("onground") == F.lit(False)).cast("bigint"),
+        },
+        maxes={"max_baro_altitude": F.col("baro_altitude").cast("double")},
+    )
+    return totals.select(
         "icao24",
         "departure_time_ts",
-        "reports",
-        F.coalesce("airborne_reports", F.lit(0)).cast("bigint").alias("airborne_reports"),
+        F.col("reports").cast("bigint").alias("reports"),
+        F.col("airborne_reports").cast("bigint").alias("airborne_reports"),
         "max_baro_altitude",
     )
 
 
 def flight_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance flown along each flight's reported track against the airport-to-airport distance."""
-    flights = _day_flights(spark, data_dir).select(
-        "icao24", "departure_time_ts", "arrival_time_ts", "distance"
-    )
+    """Distance flown along each flight's reported track against the airport-to-airport distance.
+
+    The group's distinct points are put in time order once; each point carries the
+    step to the next one, and a flight's path is the sum of steps from its first point.
+    """
+    flights = _stored_day_flights(spark, data_dir, "distance")
     reps = positions(spark, data_dir).select("icao24", "time_position", "lat", "lon")
-    inside = (
-        flight_reports(flights, reps, carry=("distance",))
+    points = (
+        reports_in_flights(flights, reps)
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-        .select("icao24", "departure_time_ts", "distance", "time_position", "lat", "lon")
+        .select("icao24", "_arrival", "time_position", "lat", "lon")
         .distinct()
     )
-    neigh = with_neighbours(
-        inside, ["icao24", "departure_time_ts"], ["time_position", "lat", "lon"], 3600
-    )
+    neigh = with_neighbours(points, ["icao24", "_arrival"], ["time_position", "lat", "lon"], 3600)
     step = F.coalesce(
         haversine_km(F.col("lat"), F.col("lon"), F.col(NEXT)["lat"], F.col(NEXT)["lon"]),
         F.lit(0.0),
     )
-    per = neigh.groupBy("icao24", "departure_time_ts", "distance").agg(
-        F.count(F.lit(1)).alias("points"), F.sum(step).alias("path_km")
+    totals = suffix_totals(
+        neigh,
+        _flight_markers(flights, "distance"),
+        ["icao24", "_arrival"],
+        "time_position",
+        "departure_time_ts",
+        sums={"points": F.lit(1).cast("bigint"), "path_km": step},
     )
-    return per.select(
+    return totals.select(
         "icao24",
         "departure_time_ts",
-        "points",
-        "path_km",
+        F.col("points").cast("bigint").alias("points"),
+        F.col("path_km").cast("double").alias("path_km"),
         "distance",
         (F.col("path_km") / F.col("distance")).alias("ratio"),
     )
 
 
 def callsign_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The callsign each flight's reports used most (ties to the smallest text)."""
-    flights = _day_flights(spark, data_dir).select("icao24", "departure_time_ts", "arrival_time_ts")
+    """The callsign each flight's reports used most (ties to the smallest text).
+
+    Per group and callsign, the reports at or after each departure are counted as
+    suffix totals; markers are the group's flights times the group's callsigns, a
+    product bounded by what one group holds, never by the aircraft's whole history.
+    """
+    flights = _stored_day_flights(spark, data_dir)
     reps = positions(spark, data_dir).select("icao24", "time_position", "callsign")
     cs = F.regexp_replace("callsign", r"^\s+|\s+$", "")
-    named = F.when(cs.isNotNull() & (cs != "") & (cs != "None"), cs)
-    inside = flight_reports(flights, reps).withColumn("cs", named)
-    # Per (flight, callsign) first, so a flight's reports are combined before the shuffle;
-    # reports without a usable callsign keep the flight in the result.
-    counts = inside.groupBy("icao24", "departure_time_ts", "cs").agg(F.count(F.lit(1)).alias("n"))
+    named = (
+        reports_in_flights(flights, reps)
+        .withColumn("cs", F.when(cs.isNotNull() & (cs != "") & (cs != "None"), cs))
+        .where(F.col("cs").isNotNull())
+    )
+    names = named.select("icao24", "_arrival", "cs").distinct()
+    markers = _flight_markers(flights).join(names, ["icao24", "_arrival"], "inner")
+    counts = suffix_totals(
+        named,
+        markers,
+        ["icao24", "_arrival", "cs"],
+        "time_position",
+        "departure_time_ts",
+        sums={"n": F.lit(1).cast("bigint")},
+    ).where(F.col("n") > 0)
     best = counts.groupBy("icao24", "departure_time_ts").agg(
-        F.min(
-            F.when(F.col("cs").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("cs").alias("cs")))
-        ).alias("_b"),
-        F.count("cs").alias("callsigns"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("cs").alias("cs"))).alias("_b"),
+        F.count(F.lit(1)).alias("callsigns"),
+    )
+    out = flights.select("icao24", "departure_time_ts").join(
+        best, ["icao24", "departure_time_ts"], "left"
     )
-    return best.select(
+    return out.select(
         "icao24",
         "departure_time_ts",
         F.col("_b.cs").alias("callsign"),
-        F.col("callsigns").cast("bigint").alias("callsigns"),
+        F.coalesce("callsigns", F.lit(0)).cast("bigint").alias("callsigns"),
     )
 
 

@@ -17,6 +17,7 @@ from aerotrack.operators.neighbours import NEXT, PREV, with_neighbours
 from aerotrack.operators.ordinals import with_running_count
 from aerotrack.operators.pairing import next_at_or_after
 from aerotrack.operators.spatial import nearest_any_distance, radius_join
+from aerotrack.operators.suffix import suffix_totals
 
 SETTINGS = settings(
     max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture]
@@ -128,3 +129,24 @@ def test_unbounded_nearest_distance_equals_brute_force(spark, pts):
     for i, (lat, lon) in enumerate(pts):
         want = min(_haversine(lat, lon, fa, fo) for _, fa, fo in facilities)
         assert math.isclose(got[i], want, abs_tol=1e-6)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(keys, times, st.integers(-5, 5)), max_size=40),
+    st.lists(st.tuples(keys, times), min_size=1, max_size=15),
+)
+def test_suffix_totals_equal_brute_force(spark, events, markers):
+    ef = spark.createDataFrame(events or [("none", 0, 0)], "k string, t long, v int")
+    if not events:
+        ef = ef.where("false")
+    mf = spark.createDataFrame(markers, "k string, m long")
+    got = suffix_totals(
+        ef, mf, ["k"], "t", "m", sums={"n": F.lit(1).cast("bigint"), "s": F.col("v")},
+        maxes={"top": F.col("v")}, bucket_seconds=7,
+    ).collect()
+    expected = []
+    for k, m in markers:
+        vs = [v for kk, t, v in events if kk == k and t >= m]
+        expected.append((k, m, len(vs), sum(vs), max(vs) if vs else None))
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
