@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrack.functions.timekeys import hour_index, hour_index_key, key_to_hour_index
+from aerotrack.functions.timekeys import file_hour_key, hour_index, hour_index_key, key_to_hour_index
 from aerotrack.operators.movements import hourly_movements, runnable_hours
 from aerotrack.operators.tracks import clean_positions
 from aerotrack.plans import sqlparts as S
@@ -171,19 +171,24 @@ CSV_HOUR = "2026-05-12-01"
 
 
 def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job as landed: the current and previous hourly CSV files, batch from the file name."""
+    """The hourly job as landed: the current and previous hourly CSV files, batch from the file name.
+
+    Only the lines of the two files are parsed; lines that do not parse go to a
+    quarantine folder with their file name and line number.
+    """
     use_utc(spark)
-    lines = tables.read_table(spark, data_dir, "position_lines")
-    parsed = parse_position_lines(lines)
-    good = parsed.where(F.col("problem").isNull())
     run = hour_of(CSV_HOUR)
-    prev_key = hour_index_key(F.lit(run - 1))
-    rows = good.where(
-        (F.col("batch_hour") == CSV_HOUR) | (F.col("batch_hour") == prev_key)
+    prev_key = datetime.fromtimestamp((run - 1) * 3600, tz=timezone.utc).strftime("%Y-%m-%d-%H")
+    lines = tables.read_table(spark, data_dir, "position_lines")
+    two_files = lines.where(file_hour_key("file_name").isin(CSV_HOUR, prev_key))
+    parsed = parse_position_lines(two_files)
+    quarantine = fresh_dir(spark, "position_lines_quarantine")
+    parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "problem").write.parquet(
+        quarantine
     )
-    present = parsed.select(F.col("batch_hour")).distinct()
-    present = present.select(key_to_hour_index("batch_hour").alias("_h")).where("_h IS NOT NULL")
-    clean = rows.where(F.col("time_position").isNotNull()).select(
+    good = parsed.where(F.col("problem").isNull())
+    present = parsed.select(key_to_hour_index("batch_hour").alias("_h")).where("_h IS NOT NULL").distinct()
+    clean = good.where(F.col("time_position").isNotNull()).select(
         "icao24", "time_position", "onground", "lon", "lat", "batch_hour"
     )
     moves = hourly_movements(clean, present, airports(spark, data_dir), runs=[run]).drop(

@@ -51,10 +51,23 @@ def position_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions written as headerless CSV, one file per poll, and read back."""
+    """Positions written as headerless CSV, one file per poll, read back and checked.
+
+    The check compares rows per poll on both sides, a small aggregate; a mismatch
+    (a cut-off file, say) raises instead of returning a short result.
+    """
+    pos = positions(spark, data_dir).select(*ALL_POSITION_COLUMNS)
     path = fresh_dir(spark, "position_csv")
-    write_position_csv(positions(spark, data_dir).select(*ALL_POSITION_COLUMNS), path)
-    return read_position_csv(spark, path)
+    write_position_csv(pos, path)
+    back = read_position_csv(spark, path)
+    sent = pos.groupBy("poll_time").agg(F.count(F.lit(1)).alias("sent"))
+    got = back.groupBy("poll_time").agg(F.count(F.lit(1)).alias("got"))
+    bad = sent.join(got, "poll_time", "full_outer").where(
+        ~F.coalesce(F.col("sent") == F.col("got"), F.lit(False))
+    )
+    if bad.limit(1).count():
+        raise RuntimeError("position CSV round trip lost or added rows")
+    return back
 
 
 def file_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:

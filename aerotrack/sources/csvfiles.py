@@ -85,7 +85,7 @@ def _text_fields(df: DataFrame) -> DataFrame:
 
 
 # Poll time in file names, without colons (some local readers reject them).
-POLL_KEY_PATTERN = "yyyy-MM-dd-HHmmss"
+POLL_KEY_PATTERN = "yyyy-MM-dd-HHmmss-SSSSSS"
 
 
 def write_position_csv(df: DataFrame, path: str) -> None:
