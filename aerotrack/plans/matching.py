@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from aerotrack.functions.geo import haversine_km
 from aerotrack.operators import tracks as T
-from aerotrack.operators.flights import build_flights, served_airports as _served
+from aerotrack.operators.flights import (
+    flights_from_pairs,
+    pair_departures,
+    served_airports as _served,
+)
 from aerotrack.operators.movements import nearest_single, nearest_with_ties
 from aerotrack.operators.neighbours import NEXT, with_neighbours
 from aerotrack.operators.pairing import next_at_or_after
@@ -125,8 +129,9 @@ def airport_ground_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _day_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = T.track_movements(positions(spark, data_dir))
+    # Matching already leaves one facility per kind, aircraft and time.
     matched = nearest_single(moves, airports(spark, data_dir))
-    return build_flights(matched, airports(spark, data_dir))
+    return flights_from_pairs(pair_departures(matched), airports(spark, data_dir))
 
 
 def positions_to_flights(spark: SparkSession, data_dir: str) -> DataFrame:
