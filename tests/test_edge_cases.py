@@ -58,32 +58,32 @@ TRACKS = {
     "null_state": [(3700, G, 10.001, 20.0), (3820, None, 10.01, 20.0), (3940, A, 10.02, 20.0)],
 }
 
-# case -> movements the hour reports, as (rule, time, facility); P4..P7 as in the docs.
+# case -> movements the hour reports, as (rule, time, facility).
 EXPECTED_MOVES = {
-    "ordinary": {("P4", 3700, 1), ("P6", 5300, 2)},
-    "takeoff_across_hour": {("P4", 3540, 1)},
+    "ordinary": {("dep_seen", 3700, 1), ("arr_seen", 5300, 2)},
+    "takeoff_across_hour": {("dep_seen", 3540, 1)},
     "previous_run": set(),
     "gap_900": set(),
-    "gap_901": {("P7", 3000, 1), ("P5", 3901, 1)},
-    "double_arrival": {("P6", 3000, 2), ("P7", 3000, 2)},
-    "double_departure": {("P4", 3700, 1), ("P5", 4700, 1), ("P6", 5400, 2)},
-    "heliport_nearer": {("P4", 3700, 1), ("P6", 3820, 3)},
-    "same_airport": {("P4", 3700, 1), ("P6", 3820, 1)},
-    "inside_radius": {("P5", 3700, 1)},
+    "gap_901": {("arr_inferred", 3000, 1), ("dep_inferred", 3901, 1)},
+    "double_arrival": {("arr_seen", 3000, 2), ("arr_inferred", 3000, 2)},
+    "double_departure": {("dep_seen", 3700, 1), ("dep_inferred", 4700, 1), ("arr_seen", 5400, 2)},
+    "heliport_nearer": {("dep_seen", 3700, 1), ("arr_seen", 3820, 3)},
+    "same_airport": {("dep_seen", 3700, 1), ("arr_seen", 3820, 1)},
+    "inside_radius": {("dep_inferred", 3700, 1)},
     "outside_radius": set(),
-    "antimeridian": {("P5", 3700, 5)},
-    "across_pole": {("P5", 3700, 8)},
-    "distance_tie": {("P5", 3700, 6), ("P5", 3700, 7)},
+    "antimeridian": {("dep_inferred", 3700, 5)},
+    "across_pole": {("dep_inferred", 3700, 8)},
+    "distance_tie": {("dep_inferred", 3700, 6), ("dep_inferred", 3700, 7)},
     "null_coordinate": set(),
-    "null_time_skipped": {("P4", 3700, 1)},
+    "null_time_skipped": {("dep_seen", 3700, 1)},
     "null_state": set(),
 }
 
 RULE_CODE = {
-    ("departure", "observed"): "P4",
-    ("departure", "inferred"): "P5",
-    ("arrival", "observed"): "P6",
-    ("arrival", "inferred"): "P7",
+    ("departure", "observed"): "dep_seen",
+    ("departure", "inferred"): "dep_inferred",
+    ("arrival", "observed"): "arr_seen",
+    ("arrival", "inferred"): "arr_inferred",
 }
 
 
@@ -161,7 +161,7 @@ def test_whole_track_rules_ignore_hours(spark):
     pos = _positions(spark).where(F.col("icao24") == "previous_run")
     moves = fire_rules(track_neighbours(clean_positions(pos))).collect()
     got = {(RULE_CODE[(m.kind, m.rule)], m.time_position - BASE) for m in moves}
-    assert got == {("P4", 1000), ("P6", 1120)}
+    assert got == {("dep_seen", 1000), ("arr_seen", 1120)}
 
 
 def _moves(spark, rows):
