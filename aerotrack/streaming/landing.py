@@ -29,14 +29,34 @@ def poll_midpoint(df: DataFrame, time_col: str = "poll_time"):
     return row.lo + (row.hi - row.lo) / 2
 
 
-def land_in_waves(df: DataFrame, folder: str, run_stream, time_col: str = "poll_time") -> None:
+def land_in_waves(
+    df: DataFrame, folder: str, run_stream, time_col: str = "poll_time", files: int = FILES_PER_WAVE
+) -> None:
     """Land the early half of ``df``, run the stream, land the rest, run it again."""
     mid = poll_midpoint(df, time_col)
     if mid is None:
         run_stream()
         return
     early = F.col(time_col) < F.lit(mid)
-    land(df.where(early), folder)
+    land(df.where(early), folder, files)
     run_stream()
-    land(df.where(~early | F.col(time_col).isNull()), folder)
+    land(df.where(~early | F.col(time_col).isNull()), folder, files)
+    run_stream()
+
+
+def land_in_table_order(df: DataFrame, folder: str, run_stream, files: int = FILES_PER_WAVE) -> None:
+    """Land ``df`` in its stored row order, the order rows arrived in, in two waves.
+
+    The first half of the rows lands, the stream runs, then the second half lands and
+    the stream runs again from its checkpoint. Rows that arrived late stay late.
+    """
+    ordered = df.withColumn("_arrival_order", F.monotonically_increasing_id())
+    row = ordered.agg(F.percentile_approx("_arrival_order", 0.5).alias("mid")).first()
+    if row.mid is None:
+        run_stream()
+        return
+    first = F.col("_arrival_order") <= F.lit(row.mid)
+    land(ordered.where(first).drop("_arrival_order"), folder, files)
+    run_stream()
+    land(ordered.where(~first).drop("_arrival_order"), folder, files)
     run_stream()

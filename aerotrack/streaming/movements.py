@@ -34,7 +34,7 @@ from aerotrack.plans import hourly
 from aerotrack.plans.flights import new_flights
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
-from aerotrack.streaming.landing import land_in_waves
+from aerotrack.streaming.landing import FILES_PER_WAVE, land_in_table_order
 
 # An hour is closed this long after it ends (later rows still trigger a rerun).
 LATENESS_SECONDS = 600
@@ -258,7 +258,9 @@ def run_position_stream(
     return None
 
 
-def _run(spark: SparkSession, data_dir: str, refresh_flights: bool = False) -> MovementStream:
+def _run(
+    spark: SparkSession, data_dir: str, refresh_flights: bool = False, files: int = FILES_PER_WAVE
+) -> MovementStream:
     use_utc(spark)
     pos = tables.positions(spark, data_dir).select(*tables.POSITION_COLUMNS, "poll_time")
     apt = tables.airports(spark, data_dir)
@@ -268,7 +270,9 @@ def _run(spark: SparkSession, data_dir: str, refresh_flights: bool = False) -> M
     if refresh_flights:
         tables.flights(spark, data_dir).write.parquet(stream.flights)
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
-    land_in_waves(pos, landing, lambda: run_position_stream(stream, landing, checkpoint, pos.schema))
+    land_in_table_order(
+        pos, landing, lambda: run_position_stream(stream, landing, checkpoint, pos.schema), files
+    )
     stream.close_all()
     return stream
 
@@ -294,9 +298,17 @@ def stream_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(stream.appended)
 
 
+# Late rows only show when micro-batches are short: land each half as this many files.
+LATE_ROW_FILES_PER_WAVE = 24
+
+
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position rows that arrived after the watermark had closed their hour."""
-    stream = _run(spark, data_dir)
+    """Position rows that arrived after the watermark had closed their hour.
+
+    Positions land in the order they arrived, in short micro-batches, so polls that
+    landed late reach the stream after later hours have moved the watermark on.
+    """
+    stream = _run(spark, data_dir, files=LATE_ROW_FILES_PER_WAVE)
     return spark.read.schema(LATE_SCHEMA).parquet(stream.late)
 
 

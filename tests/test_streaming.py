@@ -60,3 +60,12 @@ def test_movement_stream_reruns_hours_when_rows_arrive_late(spark, small_dir):
     assert late_rows.count() == pos.where(late).count()
     expected = duck_views(small_dir).execute(MOVEMENT_BACKFILL_SQL).fetchall()
     assert_same_rows(stream.read_movements().collect(), expected)
+
+
+def test_late_rows_are_position_rows(spark, small_dir):
+    from aerotrack.streaming.movements import stream_late_rows
+
+    late = stream_late_rows(spark, small_dir)
+    cols = tables.POSITION_COLUMNS + ["poll_time"]
+    pos = tables.positions(spark, small_dir).select(*cols)
+    assert late.select(*cols).exceptAll(pos).count() == 0
