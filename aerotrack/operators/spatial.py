@@ -196,7 +196,9 @@ def nearest_any_distance(
     the 27 cells around its own, so a point sees every facility in its neighbouring
     cells; when the best of them is within chord distance ``s`` no facility outside
     can be nearer. Unresolved points go on to the next, coarser level. The input
-    should be cheap to recompute or persisted, since each level reads it again.
+    should be cheap to recompute or persisted, since each level reads it again; a
+    level redoes the (broadcast, shuffle-free) lookups of the levels before it, which
+    measured cheaper than writing each level out.
     """
     has_coord = F.col(lat).isNotNull() & F.col(lon).isNotNull()
     results = [points.where(~has_coord).withColumn("nearest_km", F.lit(None).cast("double"))]
