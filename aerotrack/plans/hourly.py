@@ -129,13 +129,18 @@ def per_run_movements(pos: DataFrame, airports_df: DataFrame) -> DataFrame:
     ).drop("distance_km")
 
 
+# Partition of the replay's flight table that holds the flights stored before it.
+STORED_PARTITION = "stored"
+
+
 def hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the position day hour by hour: load the hour, then refresh the flight table.
 
     Each hour's movements come from one pass over all runs; then, in hour order, the
     hour is loaded into the movement table and the flights whose departure the flight
-    table lacks are appended. Every step writes, so the state one hour leaves is what
-    the next hour reads.
+    table lacks are appended. The flight table is partitioned by the refresh that
+    wrote its rows, so each refresh is a single write and the state one hour leaves is
+    exactly what the next hour reads.
     """
     pos = positions(spark, data_dir)
     apt = airports(spark, data_dir)
@@ -144,23 +149,20 @@ def hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     runnable = runnable_hours(present_hours(pos)).select(hour_index_key("_run").alias("h"))
     hours = sorted(r.h for r in runnable.collect())
     table = _stored_movement_table(spark, data_dir)
-    flights_path = fresh_dir(spark, "flight_table")
-    tables.ensure_flight_table(spark, flights_path)
-    tables.flights(spark, data_dir).write.mode("append").parquet(flights_path)
-    appended = []
+    flight_table = fresh_dir(spark, "flight_table")
+    tables.ensure_flight_table(spark, f"{flight_table}/refresh_hour={STORED_PARTITION}")
+    tables.flights(spark, data_dir).write.mode("append").parquet(
+        f"{flight_table}/refresh_hour={STORED_PARTITION}"
+    )
+    schema = new_flights_schema(spark, data_dir)
     for h in hours:
         write_movement_hour(runs, table, h)
         moves = read_movement_table(spark, table)
-        current = spark.read.parquet(flights_path)
-        fresh = new_flights(moves, apt, current).withColumn("refresh_hour", F.lit(h))
-        staged = fresh_dir(spark, "flight_refresh")
-        fresh.write.parquet(staged)
-        done = spark.read.parquet(staged)
-        done.drop("refresh_hour").write.mode("append").parquet(flights_path)
-        appended.append(staged)
-    if not appended:
-        return spark.createDataFrame([], new_flights_schema(spark, data_dir))
-    return spark.read.parquet(*appended)
+        current = spark.read.schema(schema).parquet(flight_table)
+        fresh = new_flights(moves, apt, current.drop("refresh_hour"))
+        fresh.write.mode("overwrite").parquet(f"{flight_table}/refresh_hour={h}")
+    out = spark.read.schema(schema).parquet(flight_table)
+    return out.where(F.col("refresh_hour") != STORED_PARTITION)
 
 
 def new_flights_schema(spark: SparkSession, data_dir: str):
