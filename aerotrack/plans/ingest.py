@@ -40,14 +40,20 @@ def snapshot_document_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed CSV lines typed with the fixed schema; unparsable lines go to a quarantine folder."""
+    """Landed CSV lines typed with the fixed schema; unparsable lines go to a quarantine folder.
+
+    One parse and one write: good rows and quarantined lines (with file name, line
+    number and problem) land in two folders of the same output.
+    """
     use_utc(spark)
     parsed = parse_position_lines(tables.read_table(spark, data_dir, "position_lines"))
-    quarantine = fresh_dir(spark, "position_lines_quarantine")
-    parsed.where(F.col("problem").isNotNull()).select(
-        "file_name", "line_no", "problem"
-    ).write.parquet(quarantine)
-    return parsed.where(F.col("problem").isNull()).drop("problem")
+    out = fresh_dir(spark, "position_lines_scan")
+    parsed.withColumn(
+        "status", F.when(F.col("problem").isNull(), "good").otherwise("quarantined")
+    ).write.partitionBy("status").parquet(out)
+    schema = tables.with_fields(parsed.schema, ("status", "string"))
+    back = spark.read.schema(schema).parquet(out)
+    return back.where(F.col("status") == "good").drop("problem", "status")
 
 
 def position_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
