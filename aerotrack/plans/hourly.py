@@ -175,8 +175,8 @@ CSV_HOUR = "2026-05-12-01"
 def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job as landed: the current and previous hourly CSV files, batch from the file name.
 
-    Only the lines of the two files are parsed; lines that do not parse go to a
-    quarantine folder with their file name and line number.
+    Only the lines of the two files are parsed, once; good rows and lines that do not
+    parse (kept with file name, line number and problem) are written side by side.
     """
     use_utc(spark)
     run = hour_of(CSV_HOUR)
@@ -184,12 +184,13 @@ def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.read_table(spark, data_dir, "position_lines")
     two_files = lines.where(file_hour_key("file_name").isin(CSV_HOUR, prev_key))
     parsed = parse_position_lines(two_files)
-    quarantine = fresh_dir(spark, "position_lines_quarantine")
-    parsed.where(F.col("problem").isNotNull()).select("file_name", "line_no", "problem").write.parquet(
-        quarantine
-    )
-    good = parsed.where(F.col("problem").isNull())
-    present = parsed.select(key_to_hour_index("batch_hour").alias("_h")).where("_h IS NOT NULL").distinct()
+    scan = fresh_dir(spark, "position_lines_scan")
+    parsed.withColumn(
+        "status", F.when(F.col("problem").isNull(), "good").otherwise("quarantined")
+    ).write.partitionBy("status").parquet(scan)
+    landed = spark.read.schema(tables.with_fields(parsed.schema, ("status", "string"))).parquet(scan)
+    good = landed.where(F.col("status") == "good")
+    present = landed.select(key_to_hour_index("batch_hour").alias("_h")).where("_h IS NOT NULL").distinct()
     clean = good.where(F.col("time_position").isNotNull()).select(
         "icao24", "time_position", "onground", "lon", "lat", "batch_hour"
     )
