@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerotrack.llm import language, quality_model, quality_rules
+from aerotrack.llm import language, quality_model, quality_rules, secrets
 from aerotrack.llm.frames import learning_fold
 
 
@@ -46,7 +46,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str, min_llr: float =
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
-    ratio = quality_rules.learn_ratio(docs.join(good, "doc_id", "left"), "trusted")
+    # Always a merge join: the labels grow with the documents, and so must not be broadcast.
+    ratio = quality_rules.learn_ratio(docs.join(good.hint("merge"), "doc_id", "left"), "trusted")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return quality_rules.score_rules(docs, ratio).select(
         "doc_id",
@@ -59,3 +60,21 @@ def document_quality_rules(spark: SparkSession, data_dir: str, min_llr: float =
         (~failed & (F.col("llr") >= min_llr)).alias("kept"),
         "llr",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts per known form, a digest of those, and all spans."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind, *_ in secrets.FORMS),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
