@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerotrack.llm import language, quality_model, quality_rules, secrets
+from aerotrack.llm import decontamination, language, pieces, quality_model, quality_rules, secrets
 from aerotrack.llm.frames import learning_fold
 
+# Labelled documents that the quality classifier is fitted on, at most.
+SAMPLE_ROWS = 6000
+# Documents whose n-grams are less likely than this in trusted texts, per n-gram, are dropped.
+MIN_LLR = -0.3
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -21,13 +28,13 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
-def document_quality(spark: SparkSession, data_dir: str, sample_rows: int = 6000) -> DataFrame:
-    """Learned quality of every document; fitted on at most ``sample_rows`` labelled ones."""
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality of every document; fitted on at most SAMPLE_ROWS labelled ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     labels = read(spark, data_dir, "labels").select("doc_id", "quality")
     labels = labels.where(F.col("quality").isNotNull() & ~learning_fold(F.col("doc_id"), 5, 0))
-    chosen = labels.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    # The sample's ids are bounded by sample_rows, so the texts need no shuffle.
+    chosen = labels.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    # The sample's ids are bounded by SAMPLE_ROWS, so the texts need no shuffle.
     sample = docs.join(F.broadcast(chosen), "doc_id").orderBy("doc_id")
     scored = quality_model.score_quality(docs, quality_model.train_quality_model(sample))
     return scored.select(
@@ -38,7 +45,7 @@ def document_quality(spark: SparkSession, data_dir: str, sample_rows: int = 6000
     )
 
 
-def document_quality_rules(spark: SparkSession, data_dir: str, min_llr: float = -0.3) -> DataFrame:
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the keep-or-drop verdict of every document.
 
     Trusted texts are those labelled as good. ``base_failed`` marks texts under 50 words or
@@ -57,7 +64,7 @@ def document_quality_rules(spark: SparkSession, data_dir: str, min_llr: float =
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (F.col("llr") >= min_llr)).alias("kept"),
+        (~failed & (F.col("llr") >= MIN_LLR)).alias("kept"),
         "llr",
     )
 
@@ -78,3 +85,31 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its similarity and place."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read(spark, data_dir, "benchmark"), "item_id")
+    return found.select("doc_id", F.explode("passages").alias("p")).select(
+        "doc_id", F.col("p.item").cast("long").alias("item_id"), F.col("p.percent").alias("percent"), F.col("p.first_word").alias("first_word")
+    )
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as vocabulary pieces and back: piece count and digest, scores of the
+    four best segmentations, and whether decoding gives the text again."""
+    vocabulary = pieces.load_vocabulary(piece_model())
+    docs = pieces.encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return pieces.decode_texts(docs, vocabulary).select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        F.xxhash64("pieces").alias("pieces_hash"),
+        "scores",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

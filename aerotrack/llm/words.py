@@ -23,6 +23,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# The same with ASCII punctuation, for comparisons that ignore it.
+IS_GAP = IS_SPACE.copy()
+IS_GAP[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -102,11 +105,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return _spans(_BYTE_VALUES[data], _BASE, start, end)
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Words of every text; ``fold_case`` reads A-Z as a-z."""
+def split_words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = IS_SPACE) -> Words:
+    """Words of every text, parted by the bytes in ``gaps``; ``fold_case`` reads A-Z as a-z."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~gaps[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[offsets] = True
     before = np.zeros(len(data) + 1, bool)
