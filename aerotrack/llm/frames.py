@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
-from aerotrack.llm.words import slices
+from aerotrack.llm.words import SLICE_BYTES, slices
 
 
 def learning_fold(key: Column, folds: int, held_out: int) -> Column:
@@ -23,20 +23,22 @@ def with_text_columns(
     docs: DataFrame,
     text: str,
     added: Sequence[StructField],
-    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    compute: Callable[..., Sequence[pa.Array]],
+    also: Sequence[str] = (),
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Append columns computed from a text column, a few megabytes of text at a time.
+    """Append columns computed from a text column, about ``size`` bytes of text at a time.
 
-    All other columns pass through; one that has the name of an added column is replaced.
+    ``compute`` gets the texts and the columns named in ``also``. All other columns pass through; one that has the name of an added column is replaced.
     """
     names = [f.name for f in added]
     docs = docs.drop(*(n for n in names if n != text))
     kept = [f for f in docs.schema.fields if f.name not in names]
 
     def run(batches):
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, size):
             columns = [batch.column(f.name) for f in kept]
-            columns += [pa.array(c) for c in compute(batch.column(text))]
+            columns += [pa.array(c) for c in compute(batch.column(text), *(batch.column(c) for c in also))]
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + names)
 
     return docs.mapInArrow(run, StructType([*kept, *added]))

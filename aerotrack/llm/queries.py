@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerotrack.llm import decontamination, language, pieces, quality_model, quality_rules, secrets
+from aerotrack.llm import decontamination, language, near_duplicates, pieces, quality_model, quality_rules, repeats, secrets
 from aerotrack.llm.frames import learning_fold
 
 # Labelled documents that the quality classifier is fitted on, at most.
@@ -113,3 +113,17 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "scores",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what stays."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, "doc_id").select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 85 % alike."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs, "doc_id", shingle=3, percent=85).withColumnRenamed("id", "doc_id")

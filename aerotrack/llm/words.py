@@ -132,6 +132,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
                 yield batch.slice(a, b - a)
 
 
+def gather(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Indexes first..first+size-1 of each span, one span after the other."""
+    return np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+
+
 def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of a per-word array over each text."""
     total = np.zeros(len(values) + 1, np.float64 if values.dtype.kind == "f" else np.int64)
