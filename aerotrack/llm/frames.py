@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
@@ -42,3 +43,20 @@ def with_text_columns(
             yield pa.RecordBatch.from_arrays(columns, [f.name for f in kept] + names)
 
     return docs.mapInArrow(run, StructType([*kept, *added]))
+
+
+def whole_groups(batches, key: str):
+    """Batches of sorted rows, cut so that no group is split."""
+    held = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        keys = table.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+        held = table.slice(cut)
+    if held is not None:
+        yield held.combine_chunks()

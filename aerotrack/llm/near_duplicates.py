@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, functions as F
 
+from aerotrack.llm.frames import whole_groups
 from aerotrack.llm.words import Words, gather, mix, slices, split_words
 from aerotrack.session import checkpointed
 
@@ -60,23 +61,6 @@ def _sketches(size: int):
     return run
 
 
-def _whole_groups(batches, key: str):
-    """Batches of sorted rows, cut so that no group is split."""
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        keys = table.column(key).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut:
-            yield table.slice(0, cut).combine_chunks()
-        held = table.slice(cut)
-    if held is not None:
-        yield held.combine_chunks()
-
-
 def _compare(least: float, crossing: bool):
     """Pairs (a, b), a < b, whose signatures agree enough, from rows sorted by (node, id).
 
@@ -84,7 +68,7 @@ def _compare(least: float, crossing: bool):
     """
 
     def run(batches):
-        for table in _whole_groups(batches, "node"):
+        for table in whole_groups(batches, "node"):
             nodes, ids, component = (table.column(c).to_numpy() for c in ("node", "id", "component"))
             brief = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, POSITIONS)
             head = np.searchsorted(nodes, nodes)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerotrack.llm import decontamination, language, near_duplicates, pieces, quality_model, quality_rules, repeats, secrets
+from aerotrack.llm import context_tree, decontamination, language, near_duplicates, pieces, quality_model, quality_rules, repeats, secrets
 from aerotrack.llm.frames import learning_fold
 
 # Labelled documents that the quality classifier is fitted on, at most.
@@ -127,3 +127,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles are at least 85 % alike."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs, "doc_id", shingle=3, percent=85).withColumnRenamed("id", "doc_id")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six of seven folds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("learn", ~learning_fold(F.col("doc_id"), 7, 2))
+    return context_tree.score_texts(docs, "doc_id", "learn").select(
+        F.col("id").alias("doc_id"),
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

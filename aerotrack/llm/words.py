@@ -19,8 +19,8 @@ _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _WINDOW_BASE = 0xD1342543DE82EF95
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * _U(2) + _U(1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 # The same with ASCII punctuation, for comparisons that ignore it.
@@ -116,7 +116,7 @@ def split_words(texts: pa.Array, fold_case: bool = False, gaps: np.ndarray = IS_
     before[1:] = inside[:-1]
     start = np.flatnonzero(inside & (fresh | ~before))
     end = np.flatnonzero(before & (fresh | ~inside))
-    values = _BYTE_VALUES[_LOWER] if fold_case else _BYTE_VALUES
+    values = _BYTE_VALUES[LOWER] if fold_case else _BYTE_VALUES
     hashes = _spans(values[data], _BASE, start, end)
     return Words(data, offsets, start, end, hashes, np.searchsorted(start, offsets))
 
