@@ -156,7 +156,7 @@ def tree_scores(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _score(depth: int, ends: int, total: int, distinct: int):
-    """Scores of the texts of each pack, from its row and its answers, sorted by (pack, kind)."""
+    """Scores of the texts of each pack, from its row and its answers, sorted by pack."""
 
     def run(batches):
         for table in whole_groups(batches, "pack"):
@@ -209,4 +209,4 @@ def score_texts(docs: DataFrame, key: str, learn: str, text: str = "text", depth
     together = packs.withColumn("kind", F.lit(0)).unionByName(answers, allowMissingColumns=True)
     schema = "id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     run = _score(depth, ends, (sums["total"] or 0) + ends, sums["distinct"] + (ends > 0))
-    return together.repartition("pack").sortWithinPartitions("pack", "kind").mapInArrow(run, schema)
+    return together.repartition("pack").sortWithinPartitions("pack").mapInArrow(run, schema)
