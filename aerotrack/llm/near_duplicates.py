@@ -98,7 +98,8 @@ def _confirm(size: int, percent: int):
     def run(batches):
         unpack = zstandard.ZstdDecompressor()
         hub, own = None, None
-        for batch in batches:
+        small = (b.slice(i, 100) for b in batches for i in range(0, len(b), 100))
+        for batch in small:
             texts = pa.array([unpack.decompress(t) for t in batch.column("packed").to_pylist()], pa.binary())
             sets = shingle_sets(split_words(texts, True), size)
             a, b = [], []
