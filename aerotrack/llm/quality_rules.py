@@ -70,6 +70,8 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _duplicate_lines(words: Words) -> np.ndarray:
+    if not len(words.hashes):
+        return np.zeros(len(words.first) - 1, np.int64)
     breaks = np.flatnonzero(words.data == 10)
     start = np.union1d(words.offsets[:-1], breaks + 1)
     start = start[start < len(words.data)]
