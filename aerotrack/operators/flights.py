@@ -64,6 +64,7 @@ def _facility_lookup(airports: DataFrame, prefix: str) -> DataFrame:
     return broadcast_if_small(
         served_airports(airports).select(
             F.col("id").alias(f"{prefix}_num"),
+            F.lit(True).alias(f"{prefix}_found"),
             F.col("name").alias(f"{prefix}_name"),
             F.col("iso_country").alias(f"{prefix}_country"),
             F.col("latitude_deg").alias(f"{prefix}_lat"),
@@ -87,8 +88,8 @@ def flights_from_pairs(pairs: DataFrame, airports: DataFrame) -> DataFrame:
     """Completed flights between two different served airports, in the 13 flight columns."""
     out = with_facilities(pairs, airports).where(
         F.col("arrival_time_ts").isNotNull()
-        & F.col("dep_name").isNotNull()
-        & F.col("arr_name").isNotNull()
+        & F.col("dep_found").isNotNull()
+        & F.col("arr_found").isNotNull()
         & (F.col("dep_num") != F.col("arr_num"))
     )
     return out.select(
@@ -121,7 +122,7 @@ def flight_candidates(movements: DataFrame, airports: DataFrame) -> DataFrame:
     out = with_facilities(pairs, airports)
     status = (
         F.when(F.col("arrival_time_ts").isNull(), "open")
-        .when(F.col("dep_name").isNull() | F.col("arr_name").isNull(), "unknown_facility")
+        .when(F.col("dep_found").isNull() | F.col("arr_found").isNull(), "unknown_facility")
         .when(F.col("dep_num") == F.col("arr_num"), "same_facility")
         .otherwise("ok")
     )

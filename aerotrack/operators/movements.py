@@ -82,9 +82,11 @@ def batch_hours(batches: DataFrame, batch_col: str = "batch_hour") -> DataFrame:
     return batches.select(key_to_hour_index(batch_col).alias("_h")).where("_h IS NOT NULL").distinct()
 
 
-def runnable_hours(present: DataFrame) -> DataFrame:
-    """Hours H (as ``_run``) whose batch and previous batch both have rows."""
+def runnable_hours(present: DataFrame, own: bool = True) -> DataFrame:
+    """Hours H (as ``_run``) whose previous batch has rows, and with ``own`` also their own."""
     prev = present.select((F.col("_h") + 1).alias("_h"))
+    if not own:
+        return prev.select(F.col("_h").alias("_run"))
     return present.join(prev, "_h", "left_semi").select(F.col("_h").alias("_run"))
 
 
@@ -105,7 +107,8 @@ def hourly_reports(
     rows = rows.withColumn("run", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     if runs is not None:
         rows = rows.where(F.col("run").isin(list(runs)))
-    ok = broadcast_if_small(runnable_hours(present)).withColumnRenamed("_run", "run")
+    # A run asked for by hour still reports signal losses of the hour before if its own is empty.
+    ok = broadcast_if_small(runnable_hours(present, own=runs is None)).withColumnRenamed("_run", "run")
     rows = rows.join(ok, "run", "left_semi")
     rows = rows.withColumn("_cur", F.col("_b") == F.col("run"))
     # Each run already splits an aircraft by hour; time buckets split it further so a
