@@ -206,7 +206,9 @@ def near_duplicates(
     first = pairs(members.withColumn("component", F.col("id")), False)
     named = first.select(F.col("a").alias("id")).union(first.select("b")).distinct()
     packed = checkpointed(spark, rows.join(named, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_pack, "id long, packed binary"))
-    links = checkpointed(spark, confirmed(first, packed))
+    # One partner for each document joins most groups; the rest is compared across components.
+    one = first.groupBy("b").agg(F.min("a").alias("a"))
+    links = checkpointed(spark, confirmed(one, packed))
     labels = connected_components(links)
     known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     more = confirmed(pairs(known, True), packed)
