@@ -106,7 +106,9 @@ def _confirm(size: int, percent: int):
             for key, member, s in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), sets, strict=True):
                 if key == member:
                     hub, own = key, s
-                elif hub == key:
+                elif hub != key:
+                    raise ValueError(f"no text for document {key}")
+                else:
                     shared = len(np.intersect1d(own, s, assume_unique=True))
                     if 100 * shared >= percent * (len(own) + len(s) - shared):
                         a.append(key)
@@ -195,23 +197,26 @@ def near_duplicates(
         rows = rows.select("node", "id", "component", "brief").repartition("node").sortWithinPartitions("node", "id")
         return checkpointed(spark, rows.mapInArrow(_compare(least, crossing), "a long, b long").distinct())
 
-    def confirmed(candidates: DataFrame, packed: DataFrame) -> DataFrame:
+    def packed(ids: DataFrame) -> DataFrame:
+        named = rows.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"])
+        return named.mapInArrow(_pack, "id long, packed binary")
+
+    def confirmed(candidates: DataFrame) -> DataFrame:
         # A busy hub is split: each part of its partners gets a copy of the hub's text.
         parts = candidates.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("parts"))
         spread = candidates.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("salt"))
         needed = spread.union(spread.select("a", F.col("a").alias("b"), "salt").distinct())
-        texts = needed.join(packed, needed["b"] == packed["id"]).select("a", "b", "salt", "packed")
+        texts = packed(needed.select(F.col("b").alias("id"))).withColumnRenamed("id", "b")
+        texts = needed.join(texts, "b").select("a", "b", "salt", "packed")
         return texts.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(_confirm(shingle, percent), "a long, b long")
 
     first = pairs(members.withColumn("component", F.col("id")), False)
-    named = first.select(F.col("a").alias("id")).union(first.select("b")).distinct()
-    packed = checkpointed(spark, rows.join(named, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_pack, "id long, packed binary"))
     # One partner for each document joins most groups; the rest is compared across components.
     one = first.groupBy("b").agg(F.min("a").alias("a"))
-    links = checkpointed(spark, confirmed(one, packed))
+    links = checkpointed(spark, confirmed(one))
     labels = connected_components(links)
     known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed(pairs(known, True), packed)
+    more = confirmed(pairs(known, True))
     # Components stand for the first links.
     labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     named_sets = sets.drop("signature").join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
