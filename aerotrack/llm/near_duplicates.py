@@ -4,9 +4,10 @@ Documents that have the same shingle set count as one. The others go down severa
 independent trees: at each node, one position of the MinHash signature, picked by the node,
 sends every document to the child of its minwise token there. Nodes that have become small
 are compared exhaustively; large ones branch on. After the last level, what is still large
-consists of texts that are nearly alike, and is dealt at random into small nodes, anew in
-each tree. A pair of similarity s is missed by one tree of depth d with a chance of 1 - s**d,
-so a dozen trees find practically all. Every link is confirmed on the full shingle sets.
+consists of texts that are nearly alike. It is first dealt at random into small nodes, which
+joins most of it; then all texts of different components are compared, block by block, on
+their full shingle sets. A pair of similarity s is missed by one tree of depth d with a chance
+of 1 - s**d, so a dozen trees find practically all. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -64,7 +65,8 @@ def _sketches(size: int):
 def _compare(least: float, crossing: bool):
     """Pairs (a, b), a < b, whose signatures agree enough, from rows sorted by (node, id).
 
-    Gives every document its best partner; with ``crossing``, all partners of other components.
+    Gives every document its best partner among smaller ids, and names all others that have a
+    partner by a pair with themselves; with ``crossing``, all partners of other components.
     """
 
     def run(batches):
@@ -86,7 +88,8 @@ def _compare(least: float, crossing: bool):
                 if not crossing and len(a):
                     order = np.lexsort((a, -agree, b))
                     top = np.concatenate([[True], np.diff(b[order]) != 0])
-                    a, b = a[order][top], b[order][top]
+                    named = np.unique(a)
+                    a, b = np.concatenate([a[order][top], named]), np.concatenate([b[order][top], named])
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     return run
@@ -118,6 +121,114 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that join the same labels as the links a-b: each label and its smallest."""
+    labels, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    low = np.arange(len(labels))
+    while True:
+        least = np.minimum(low[a], low[b])
+        after = low.copy()
+        np.minimum.at(after, a, least)
+        np.minimum.at(after, b, least)
+        after = after[after]
+        if (after == low).all():
+            moved = low != np.arange(len(low))
+            return labels[moved], labels[low[moved]]
+        low = after
+
+
+def _shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each set in ``left`` has in common with each one in ``right``."""
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    common = times > 1
+    row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(common.sum()), 1024):
+        a, b = np.searchsorted(column, [start, start + 1024])
+        held = np.zeros((len(sets), 1024), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        total += held[left] @ held[right].T
+    return total
+
+
+def _link_blocks(size: int, percent: int):
+    """Links between components, from rows sorted by pair of blocks; side 0 meets all others."""
+
+    def run(batches):
+        unpack = zstandard.ZstdDecompressor()
+        for table in whole_groups(batches, "pair"):
+            pairs = table.column("pair").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(pairs)) + 1), len(pairs)]
+            for start, end in zip(edges, edges[1:], strict=False):
+                rows = table.slice(start, end - start)
+                component, second = rows.column("component").to_numpy(), rows.column("second").to_numpy()
+                sets = []
+                for i in range(0, len(rows), 100):
+                    texts = [unpack.decompress(t) for t in rows.column("packed").slice(i, 100).to_pylist()]
+                    sets += shingle_sets(split_words(pa.array(texts, pa.binary()), True), size)
+                left = np.flatnonzero(~second)
+                right = np.flatnonzero(second) if second.any() else left
+                if not len(left):
+                    continue
+                counts = np.array([len(s) for s in sets])
+                for part in np.array_split(left, len(left) * len(right) // 4_000_000 + 1):
+                    shared = _shared(sets, part, right)
+                    good = (100 + percent) * shared.astype(np.int64) >= percent * (counts[part][:, None] + counts[right])
+                    a, b = np.nonzero(good & (component[part][:, None] != component[right]))
+                    a, b = _joined(component[part][a], component[right][b])
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Rows (pair, second, id, component): pairs of blocks in which all components of a node meet.
+
+    The largest component of a node is not compared with itself. Blocks grow with the root of
+    their number of texts, and hold a million shingles at most on average.
+    """
+    sizes = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
+    nodes = sizes.groupBy("node").agg(
+        F.max(F.struct("n", "component", "weight")).alias("most"), F.sum("n").alias("n"), F.sum("weight").alias("weight")
+    )
+
+    def blocks(n: Column, weight: Column) -> Column:
+        return F.ceil(F.greatest(F.sqrt(n) / 8, weight / 1_000_000)).cast("int")
+
+    nodes = nodes.where("most.n < n").select(
+        "node",
+        F.col("most.component").alias("main"),
+        blocks(F.col("most.n"), F.col("most.weight")).alias("of_main"),
+        blocks(F.col("n") - F.col("most.n"), F.col("weight") - F.col("most.weight")).alias("others"),
+    )
+    rows = members.join(nodes, "node").withColumn("is_main", F.col("component") == F.col("main"))
+    spot = F.xxhash64("id", "node")
+    block = F.when(F.col("is_main"), F.col("others") + F.pmod(spot, F.col("of_main"))).otherwise(F.pmod(spot, F.col("others"))).cast("int")
+    last = F.when(F.col("is_main"), F.col("others") - 1).otherwise(F.col("others") + F.col("of_main") - 1)
+    rows = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    pair = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
+    return rows.select(pair.alias("pair"), (F.col("block") > F.col("other")).alias("second"), "id", "component")
+
+
+def _with_whole_components(members: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Each node's main component, also its members elsewhere, with the node's other texts.
+
+    Rows (node, id, component, n_shingles), where the node is the main component's name.
+    """
+    sizes = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+    mains = sizes.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    mains = mains.where("components > 1").select("node", F.col("main.component").alias("main"), F.col("main.n").alias("here"))
+    totals = everyone.groupBy(F.col("component").alias("main")).agg(F.count("*").alias("total"))
+    mains = mains.join(totals, "main").where("total > here").select("node", "main")
+    others = members.join(mains, "node").where("component != main").select(F.col("main").alias("node"), "id", "component", "n_shingles")
+    whole = everyone.join(mains.select(F.col("main").alias("component")).distinct(), "component", "left_semi")
+    return others.distinct().union(whole.select(F.col("component").alias("node"), "id", "component", "n_shingles"))
+
+
 def _pack(batches):
     pack = zstandard.ZstdCompressor(level=1)
     for batch in batches:
@@ -149,7 +260,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _tree_nodes(sketches: DataFrame, trees: int, levels: int, small: int) -> DataFrame:
-    """Rows (node, id) of all nodes that are small enough to compare and have two members."""
+    """Rows (node, id, large) of all nodes that are small enough to compare and have two members.
+
+    Nodes still large after the last level are dealt into small ones; ``large`` names the former.
+    """
     spark = sketches.sparkSession
 
     def child(node: Column) -> Column:
@@ -164,9 +278,10 @@ def _tree_nodes(sketches: DataFrame, trees: int, levels: int, small: int) -> Dat
         sized = rows.join(sizes, "node")
         if level == levels - 1:
             dealt = F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / small)))
-            ready = sized.select(F.when(F.col("size") > small, dealt).otherwise(F.col("node")).alias("node"), "id")
+            large = F.when(F.col("size") > small, F.col("node"))
+            ready = sized.select(F.when(F.col("size") > small, dealt).otherwise(F.col("node")).alias("node"), "id", large.alias("large"))
         else:
-            ready = sized.where(F.col("size") <= small).select("node", "id")
+            ready = sized.where(F.col("size") <= small).select("node", "id", F.lit(None).cast("long").alias("large"))
             rows = sized.where(F.col("size") > small).join(sketches, "id").select("id", child(F.col("node")).alias("node"))
         found = ready if found is None else found.union(ready)
     return found
@@ -190,35 +305,50 @@ def near_duplicates(
     sets = sketches.where("n_shingles > 0 and id is not null").groupBy(*same)
     sets = checkpointed(spark, sets.agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
     brief = F.unhex(F.array_join(F.transform("signature", lambda v: F.lpad(F.hex(v.bitwiseAND(255)), 2, "0")), ""))
-    members = checkpointed(spark, _tree_nodes(sets, trees, levels, small).join(sets.select("id", brief.alias("brief")), "id"))
+    members = checkpointed(spark, _tree_nodes(sets, trees, levels, small).join(sets.select("id", "n_shingles", brief.alias("brief")), "id"))
     least = percent / 100 - 0.12  # four standard deviations of the signatures' agreement
 
     def pairs(rows: DataFrame, crossing: bool) -> DataFrame:
         rows = rows.select("node", "id", "component", "brief").repartition("node").sortWithinPartitions("node", "id")
         return checkpointed(spark, rows.mapInArrow(_compare(least, crossing), "a long, b long").distinct())
 
-    def packed(ids: DataFrame) -> DataFrame:
-        named = rows.join(ids.distinct(), "id", "left_semi").dropDuplicates(["id"])
-        return named.mapInArrow(_pack, "id long, packed binary")
-
     def confirmed(candidates: DataFrame) -> DataFrame:
         # A busy hub is split: each part of its partners gets a copy of the hub's text.
         parts = candidates.groupBy("a").agg(F.ceil(F.count("*") / 500).alias("parts"))
         spread = candidates.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("parts")).alias("salt"))
         needed = spread.union(spread.select("a", F.col("a").alias("b"), "salt").distinct())
-        texts = packed(needed.select(F.col("b").alias("id"))).withColumnRenamed("id", "b")
-        texts = needed.join(texts, "b").select("a", "b", "salt", "packed")
+        texts = needed.join(packed, needed["b"] == packed["id"]).select("a", "b", "salt", "packed")
         return texts.repartition("a", "salt").sortWithinPartitions("a", "salt", "b").mapInArrow(_confirm(shingle, percent), "a long, b long")
 
+    def linked(members: DataFrame) -> DataFrame:
+        blocks = checkpointed(spark, _block_pairs(members))
+        texts = blocks.join(packed, "id").select("pair", "second", "component", "packed")
+        return texts.repartition("pair").sortWithinPartitions("pair").mapInArrow(_link_blocks(shingle, percent), "a long, b long")
+
     first = pairs(members.withColumn("component", F.col("id")), False)
+    # Whatever is compared later has a partner here or is in a large node.
+    named = first.select(F.col("a").alias("id")).union(first.select("b")).union(members.where("large is not null").select("id")).distinct()
+    packed = checkpointed(spark, rows.join(named, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_pack, "id long, packed binary"))
     # One partner for each document joins most groups; the rest is compared across components.
-    one = first.groupBy("b").agg(F.min("a").alias("a"))
+    one = first.where("a < b").groupBy("b").agg(F.min("a").alias("a"))
     links = checkpointed(spark, confirmed(one))
     labels = connected_components(links)
     known = members.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed(pairs(known, True))
-    # Components stand for the first links.
-    labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    more = confirmed(pairs(known.where("large is null"), True))
+    large = known.where("large is not null").select(F.col("large").alias("node"), "id", "component", "n_shingles")
+    more = more.union(linked(large))
+
+    def joined(labels: DataFrame, more: DataFrame) -> DataFrame:
+        # Components stand for the links before.
+        return connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+
+    labels = joined(labels, more)
+    # A text's only partner may be in none of its nodes, but in a component that it met there.
+    everyone = sets.select("id", "n_shingles").join(labels, "id")
+    left = large.drop("component").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    left = checkpointed(spark, _with_whole_components(left.select("node", "id", "component", "n_shingles"), everyone))
+    if not left.isEmpty():
+        labels = joined(labels, linked(left))
     named_sets = sets.drop("signature").join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     found = sketches.drop("signature").join(named_sets, same, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
