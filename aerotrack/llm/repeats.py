@@ -6,7 +6,7 @@ inside it, so equal windows meet in one block. Each block tells for its windows
 same words start first. Neighbouring windows copied from one place form a factor. As every
 window is looked up, also those across the border of two factors, nothing is missed there.
 
-Windows that share an anchor travel in one row with four bytes each.
+Windows that share an anchor travel in one row, each as its full hash.
 """
 
 from __future__ import annotations
@@ -80,9 +80,8 @@ def _index_rows(window: int):
             first, copied = _first_places(keys, ids, starts)
             own = np.flatnonzero((first == np.arange(len(at))))
             head, size = _stretches(ids[own], starts[own], anchors[own])
-            marks = np.ascontiguousarray((keys[own] >> np.uint64(32)).astype(np.uint32))
-            ends = np.concatenate([[0], np.cumsum(size) * 4]).astype(np.int32)
-            packed = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(marks)])
+            ends = np.concatenate([[0], np.cumsum(size) * 8]).astype(np.int32)
+            packed = pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(keys[own])])
             none = pa.nulls(len(head), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [anchors[own][head].view(np.int64), ids[own][head], starts[own][head].astype(np.int32), packed, none, none.cast(pa.int64()), none],
@@ -111,11 +110,11 @@ def _resolve(batches):
         packed = rows.column("marks")
         _, ends, data = packed.buffers()
         ends = np.frombuffer(ends, np.int32)[packed.offset : packed.offset + len(rows) + 1]
-        size = np.diff(ends) // 4
-        marks = np.frombuffer(data, np.uint32, ends[-1] // 4)[ends[0] // 4 :]
+        size = np.diff(ends) // 8
+        marks = np.frombuffer(data, np.uint64, ends[-1] // 8)[ends[0] // 8 :]
         step = gather(np.zeros(len(rows), np.int64), size)
         anchors = np.concatenate([carried[0], np.repeat(rows.column("anchor").to_numpy(), size)])
-        keys = np.concatenate([carried[1], mix(np.repeat(rows.column("anchor").to_numpy().view(np.uint64), size) + marks)])
+        keys = np.concatenate([carried[1], marks])
         ids = np.concatenate([carried[2], np.repeat(rows.column("id").to_numpy(), size)])
         starts = np.concatenate([carried[3], np.repeat(rows.column("start").to_numpy(), size) + step])
         first, copied = _first_places(keys, ids, starts)
