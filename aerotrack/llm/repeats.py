@@ -6,7 +6,8 @@ inside it, so equal windows meet in one block. Each block tells for its windows
 same words start first. Neighbouring windows copied from one place form a factor. As every
 window is looked up, also those across the border of two factors, nothing is missed there.
 
-Windows that share an anchor travel in one row, each as its full hash.
+Windows that share an anchor travel in one row, each as its full hash. Around a very common
+line there are too many different windows for one block; there each window is its own anchor.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from aerotrack.llm.frames import with_text_columns
 from aerotrack.llm.words import gather, mix, slices, split_words, sum_by_text
 
 _RUN = 6
+# An anchor of about so many windows is busy, as counted in one of _SAMPLE texts.
+_BUSY = 1 << 16
+_SAMPLE = 16
 _ROWS = "anchor long, id long, start int, marks binary, size int, source_id long, source_start int"
 _FACTORS = "id long, start int, size int, source_id long, source_start int"
 
@@ -64,7 +68,17 @@ def _factors(ids, starts, first, copied) -> list[np.ndarray]:
     return [ids[c][head], starts[c][head].astype(np.int32), size.astype(np.int32), ids[source][head], starts[source][head].astype(np.int32)]
 
 
-def _index_rows(window: int):
+def _count_anchors(window: int):
+    def run(batches):
+        for batch in slices(batches):
+            words = split_words(batch.column("text"))
+            anchors, n = np.unique(_anchors(words, window)[words.windows(window)[0]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    return run
+
+
+def _index_rows(window: int, busy: np.ndarray):
     """Windows of each slice of texts; those repeated within the slice are settled at once."""
 
     def run(batches):
@@ -77,6 +91,7 @@ def _index_rows(window: int):
             text = words.text_of_word()[at]
             ids, starts = batch.column("id").to_numpy()[text], at - words.first[text]
             anchors = _anchors(words, window)[at]
+            anchors = np.where(np.isin(anchors, busy), keys, anchors)
             first, copied = _first_places(keys, ids, starts)
             own = np.flatnonzero((first == np.arange(len(at))))
             head, size = _stretches(ids[own], starts[own], anchors[own])
@@ -124,6 +139,13 @@ def _resolve(batches):
         carried = [anchors[last], keys[last], ids[last], starts[last]]
 
 
+def index_windows(rows: DataFrame, window: int) -> DataFrame:
+    """Rows of _ROWS from (id, text): equal windows have equal anchors, and no anchor has very many different ones."""
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(_SAMPLE)) == 0).mapInArrow(_count_anchors(window), "anchor long, n long")
+    busy = sample.groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= _BUSY // _SAMPLE).select("anchor").collect()
+    return rows.mapInArrow(_index_rows(window, np.array([r.anchor for r in busy], np.int64).view(np.uint64)), _ROWS)
+
+
 def find_factors(docs: DataFrame, key: str, text: str = "text", window: int = 20) -> DataFrame:
     """Copied stretches: rows (id, start, size, source_id, source_start), counted in words.
 
@@ -133,8 +155,7 @@ def find_factors(docs: DataFrame, key: str, text: str = "text", window: int = 20
     have no factors, and rows that share a key are one text that occurs several times.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    indexed = rows.mapInArrow(_index_rows(window), _ROWS)
-    return indexed.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(_resolve, _FACTORS)
+    return index_windows(rows, window).repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(_resolve, _FACTORS)
 
 
 def remove_repeats(docs: DataFrame, key: str, text: str = "text", window: int = 20) -> DataFrame:
