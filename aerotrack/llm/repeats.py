@@ -1,9 +1,9 @@
-"""Removal of repeated passages by relative Lempel-Ziv factors.
+"""Removal of repeated passages by lookup of word windows.
 
-The reference that texts are parsed against is the corpus itself, indexed in blocks: each
-window of words belongs to the block of its anchor, the smallest hash of the short word runs
-inside it, so equal windows meet in one block. Each block tells for its windows where the
-same words start first. Neighbouring windows copied from one place form a factor. As every
+The corpus is its own reference, indexed in blocks: each window of words belongs to the block
+of its anchor, the smallest hash of the short word runs inside it, so equal windows meet in
+one block. Each block tells for its windows where the same words start first. Neighbouring
+windows copied from one place form a factor; a long copied passage can give several. As every
 window is looked up, also those across the border of two factors, nothing is missed there.
 
 Windows that share an anchor travel in one row, each as its full hash. Around a very common
