@@ -19,11 +19,16 @@ FORMS = [
     ("access", "AKIA[A-Z0-9]+", 0, 20, "AKIA"),
     ("hex", "[0-9a-f]{24,}", 0, 24, "[0-9a-f]{24}"),
 ]
-# Character class, its characters, least entropy in bits of a window.
+_PLAIN = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+# Character class, its characters, least entropy in bits of a window, whether a digit is needed.
+# Nine of ten random windows of 20 characters reach these limits, more for hexadecimal.
 CLASSES = [
-    ("alnum", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 3.85),
-    ("hexadecimal", "0123456789abcdefABCDEF", 3.0),
+    ("alnum", _PLAIN + "+/=_-", 3.85, True),
+    ("plain", _PLAIN, 3.82, False),
+    ("hexadecimal", "0123456789abcdefABCDEF", 3.0, True),
 ]
+# The same for strings that keep to a smaller alphabet; the first that fits counts.
+ALPHABETS = [("^([a-z]+|[A-Z]+)$", 3.45), ("^([a-z0-9]+|[A-Z0-9]+)$", 3.62), ("^[A-Za-z]+$", 3.78)]
 ALLOWED = ["(?i)example", r"^\d+$", r"^(.{1,8})\1+$"]
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -115,17 +120,24 @@ def find_secrets(
         long_enough = F.filter(found, lambda s: F.length(F.regexp_extract(s["value"], pattern, group)) >= least)
         steps = steps.withColumn(forms[rank], long_enough)
     steps = steps.withColumn(name, F.concat(*forms)).drop(*forms)
-    for label, characters, least in CLASSES:
-        # Whole runs of the class that are long enough and hold a digit: words alone are no secrets.
-        pattern = f"(?<![{characters}])(?=[{characters}]*[0-9])[{characters}]{{{window},}}"
-        test = f"[0-9][{characters}]{{{window // 2 - 1}}}|[{characters}]{{{window // 2 - 1}}}[0-9]"
+    for label, characters, least, with_digit in CLASSES:
+        # Whole runs of the class that are long enough. Paths and hyphenated words are no secrets,
+        # so a digit is asked for where they fit the class.
+        digit, test = "", f"[{characters}]{{{window}}}"
+        if with_digit:
+            digit = f"(?=[{characters}]*[0-9])"
+            test = f"[0-9][{characters}]{{{window // 2 - 1}}}|[{characters}]{{{window // 2 - 1}}}[0-9]"
+        pattern = f"(?<![{characters}]){digit}[{characters}]{{{window},}}"
 
         def secret(s: Column) -> Column:
             known = F.exists(name, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
             listed = F.lit(False)
             for entry in allowed:
                 listed = listed | s["value"].rlike(entry)
-            return F.when(known | listed, F.lit(False)).otherwise(window_entropy(s["value"], characters, window) >= least)
+            limit = F.lit(least)
+            for alphabet, lower in reversed(ALPHABETS):
+                limit = F.when(s["value"].rlike(alphabet), min(lower, least)).otherwise(limit)
+            return F.when(known | listed, F.lit(False)).otherwise(window_entropy(s["value"], characters, window) >= limit)
 
         extra = f"{name}_{label}"
         steps = steps.withColumn(extra, _spans(value, "entropy", len(FORMS), pattern, test))
