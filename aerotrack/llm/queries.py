@@ -6,13 +6,28 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerotrack.llm import context_tree, decontamination, language, near_duplicates, pieces, quality_model, quality_rules, repeats, secrets
+from aerotrack.llm import (
+    context_tree,
+    decontamination,
+    importance,
+    language,
+    near_duplicates,
+    pieces,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    repeats,
+    secrets,
+    token_counts,
+)
 from aerotrack.llm.frames import learning_fold
 
 # Labelled documents that the quality classifier is fitted on, at most.
 SAMPLE_ROWS = 6000
 # Documents whose n-grams are less likely than this in trusted texts, per n-gram, are dropped.
 MIN_LLR = -0.3
+# Documents with more tokens than this do not fit into one training sequence.
+MAX_TOKENS = 1024
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -142,3 +157,25 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    found = ranked_search.search(docs, "doc_id", items, "item_id", k=50)
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and in tokens of the byte-level BPE tokenizer."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(read(spark, data_dir, "documents"), "doc_id", path)
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+
+
+def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    gains = importance.bucket_gains(importance.count_buckets(docs), importance.count_buckets(read(spark, data_dir, "benchmark")))
+    drawn = importance.draw(importance.weigh(docs, "doc_id", gains), percent=10, min_words=20, seed=2024)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

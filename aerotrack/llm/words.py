@@ -26,6 +26,8 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 # The same with ASCII punctuation, for comparisons that ignore it.
 IS_GAP = IS_SPACE.copy()
 IS_GAP[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
+# Everything in ASCII but letters and digits, for bag-of-words models.
+NOT_ALNUM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
