@@ -188,8 +188,8 @@ def _link_blocks(size: int, percent: int):
 def _block_pairs(members: DataFrame) -> DataFrame:
     """Rows (pair, second, id, component): pairs of blocks in which all components of a node meet.
 
-    The largest component of a node is not compared with itself. Blocks grow with the root of
-    their number of texts, and hold a million shingles at most on average.
+    The largest component of a node is not compared with itself. A block holds 4,000 texts and a
+    million shingles at most on average, so most nodes are one block and send each text once.
     """
     sizes = members.groupBy("node", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
     nodes = sizes.groupBy("node").agg(
@@ -197,7 +197,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     )
 
     def blocks(n: Column, weight: Column) -> Column:
-        return F.ceil(F.greatest(F.sqrt(n) / 8, weight / 1_000_000)).cast("int")
+        return F.ceil(F.greatest(n / 4000, weight / 1_000_000)).cast("int")
 
     nodes = nodes.where("most.n < n").select(
         "node",
@@ -243,7 +243,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     those above and those below each id, until nothing changes. Each turn is checkpointed.
     """
     spark = edges.sparkSession
+
+    def digest(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
     edges = checkpointed(spark, edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    before = digest(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -252,11 +257,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = up.groupBy("a").agg(F.min("b").alias("low"))
         down = up.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a > b")
         after = checkpointed(spark, down.union(low.select("a", F.col("low").alias("b"))).distinct())
+        now = digest(after)
         # Stars are left when nothing moved.
-        if edges.exceptAll(after).isEmpty() and after.exceptAll(edges).isEmpty():
+        if now == before:
             top = after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             return after.select(F.col("a").alias("id"), F.col("b").alias("component")).union(top)
-        edges = after
+        edges, before = after, now
 
 
 def _tree_nodes(sketches: DataFrame, trees: int, levels: int, small: int) -> DataFrame:
