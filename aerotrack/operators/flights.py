@@ -6,6 +6,8 @@ kept only when both facilities are airports (type ending in 'airport') and diffe
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def with_facilities(pairs: DataFrame, airports: DataFrame) -> DataFrame:
     return out
 
 
-def flights_from_pairs(pairs: DataFrame, airports: DataFrame) -> DataFrame:
-    """Completed flights between two different served airports, in the 13 flight columns."""
+def flights_from_pairs(pairs: DataFrame, airports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Completed flights between two different served airports: the 13 flight columns and ``keep``."""
     out = with_facilities(pairs, airports).where(
         F.col("arrival_time_ts").isNotNull()
         & F.col("dep_found").isNotNull()
@@ -108,7 +110,8 @@ def flights_from_pairs(pairs: DataFrame, airports: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("duration"),
         haversine_km("dep_lat", "dep_lon", "arr_lat", "arr_lon").alias("distance"),
-    ).select(*FLIGHT_COLUMNS)
+        *keep,
+    ).select(*FLIGHT_COLUMNS, *keep)
 
 
 def build_flights(movements: DataFrame, airports: DataFrame) -> DataFrame:

@@ -95,11 +95,13 @@ def hourly_reports(
     present: DataFrame,
     runs: Sequence[int] | None = None,
     gap_seconds: int = GAP_SECONDS,
+    own: bool | None = None,
 ) -> DataFrame:
     """Movements as hourly runs report them, over every run (or only ``runs``).
 
     ``clean`` holds icao24, time_position, onground, lat, lon, batch_hour (rows with a
-    fix time); ``present`` the hour indexes (``_h``) that have any rows at all.
+    fix time); ``present`` the hour indexes (``_h``) that have any rows at all. ``own``:
+    whether a run needs rows in its own hour too; by default so unless ``runs`` names it.
     Output: kind, rule, icao24, time_position, lat, lon, run (hour index).
     """
     b = key_to_hour_index("batch_hour")
@@ -108,7 +110,8 @@ def hourly_reports(
     if runs is not None:
         rows = rows.where(F.col("run").isin(list(runs)))
     # A run asked for by hour still reports signal losses of the hour before if its own is empty.
-    ok = broadcast_if_small(runnable_hours(present, own=runs is None)).withColumnRenamed("_run", "run")
+    own = runs is None if own is None else own
+    ok = broadcast_if_small(runnable_hours(present, own=own)).withColumnRenamed("_run", "run")
     rows = rows.join(ok, "run", "left_semi")
     rows = rows.withColumn("_cur", F.col("_b") == F.col("run"))
     # Each run already splits an aircraft by hour; time buckets split it further so a
@@ -134,13 +137,15 @@ def hourly_movements(
     runs: Sequence[int] | None = None,
     gap_seconds: int = GAP_SECONDS,
     per_run: bool = False,
+    own: bool | None = None,
 ) -> DataFrame:
     """Matched movements of hourly runs: kind, icao24, time_position, id, batch_hour, distance_km.
 
     One row per kind, icao24, time_position: nearest facility, lowest id on ties,
     then the earliest reporting hour. With ``per_run`` each run keeps its own row.
+    ``own`` as in :func:`hourly_reports`.
     """
-    reports = hourly_reports(clean, present, runs, gap_seconds)
+    reports = hourly_reports(clean, present, runs, gap_seconds, own)
     if per_run:
         best = nearest_single(reports, airports, by=("run",))
     else:

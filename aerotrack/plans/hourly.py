@@ -123,9 +123,12 @@ def movement_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_run_movements(pos: DataFrame, airports_df: DataFrame) -> DataFrame:
-    """What each hourly run reports, run by run (the same movement may appear in two runs)."""
+    """What each hourly run reports, run by run (the same movement may appear in two runs).
+
+    A run needs rows in the hour before; its own hour may have none, as after an outage.
+    """
     return hourly_movements(
-        clean_positions(pos), present_hours(pos), airports_df, per_run=True
+        clean_positions(pos), present_hours(pos), airports_df, per_run=True, own=False
     ).drop("distance_km")
 
 
@@ -145,8 +148,11 @@ def hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = positions(spark, data_dir)
     apt = airports(spark, data_dir)
     runs = checkpointed(spark, per_run_movements(pos, apt))
-    # The replay steps through the runnable hours: a few dozen values, not data.
-    runnable = runnable_hours(present_hours(pos)).select(hour_index_key("_run").alias("h"))
+    # The replay steps through the hours of the days with reports: a few dozen values, not data.
+    present = present_hours(pos)
+    days = present.select(F.floor(F.col("_h") / 24).alias("_day")).distinct()
+    runnable = runnable_hours(present, own=False).withColumn("_day", F.floor(F.col("_run") / 24))
+    runnable = runnable.join(days, "_day", "left_semi").select(hour_index_key("_run").alias("h"))
     hours = sorted(r.h for r in runnable.collect())
     table = _stored_movement_table(spark, data_dir)
     flight_table = fresh_dir(spark, "flight_table")

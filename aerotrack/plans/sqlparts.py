@@ -212,16 +212,22 @@ tok AS (
 )
 
 
-def hourly_sql(rows: str, present: str, runs_filter: str = "", per_run: bool = False) -> str:
+def hourly_sql(
+    rows: str, present: str, runs_filter: str = "", per_run: bool = False, own: bool = True
+) -> str:
     """Movements of hourly runs, one row per kind, icao24, time (nearest, lowest id, earliest run).
 
     ``rows`` is a CTE with icao24, time_position, onground, lat, lon, bh (batch hour
-    index); ``present`` a CTE with the hour indexes ``h`` that have rows.
+    index); ``present`` a CTE with the hour indexes ``h`` that have rows. Without ``own`` a
+    run needs rows only in the hour before, up to the last hour with rows.
     """
+    hours = present if own else (
+        f"(SELECT unnest(range((SELECT min(h) FROM {present}), (SELECT max(h) FROM {present}) + 1)) AS h)"
+    )
     run_cond = f"AND {runs_filter}" if runs_filter else ""
     cand_dist = haversine("mv.lat", "mv.lon", "a.latitude_deg", "a.longitude_deg")
     return f"""
-runs AS (SELECT h AS run FROM {present} WHERE h - 1 IN (SELECT h FROM {present}) {run_cond}),
+runs AS (SELECT h AS run FROM {hours} WHERE h - 1 IN (SELECT h FROM {present}) {run_cond}),
 rr AS (SELECT x.*, run, x.bh = run AS cur FROM {rows} x JOIN runs ON x.bh = run OR x.bh = run - 1
        WHERE x.time_position IS NOT NULL),
 hn AS (

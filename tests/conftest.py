@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["airports", "positions", "position_lines", "snapshots", "departures", "arrivals", "flights"]
+TABLES = ["airports", "positions", "position_archive", "position_lines", "snapshots", "departures", "arrivals", "flights"]
 
 
 def data_root() -> str:
