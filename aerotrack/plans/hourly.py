@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrack.functions.timekeys import file_hour_key, hour_index, hour_index_key, key_to_hour_index
+from aerotrack.functions.timekeys import file_hour_key, hour_index, hour_index_key
 from aerotrack.operators.movements import hourly_movements, runnable_hours
 from aerotrack.operators.tracks import clean_positions
 from aerotrack.plans import sqlparts as S
@@ -32,6 +32,11 @@ def hour_of(key: str) -> int:
     return int(dt.timestamp()) // 3600
 
 
+def hour_key_of(hour: int) -> str:
+    """``YYYY-MM-DD-HH`` of an hour index."""
+    return datetime.fromtimestamp(hour * 3600, tz=timezone.utc).strftime("%Y-%m-%d-%H")
+
+
 def extract_hour(pos: DataFrame, airports_df: DataFrame, hour: int) -> DataFrame:
     """Movements the hourly job reports for ``hour`` (an hour index) from batches hour-1 and hour.
 
@@ -100,7 +105,7 @@ def movement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_movement_table(spark, table)
 
 
-def _stored_movement_table(spark: SparkSession, data_dir: str) -> str:
+def stored_movement_table(spark: SparkSession, data_dir: str) -> str:
     """Copy the stored departure and arrival tables into a table partitioned by batch hour."""
     table = fresh_dir(spark, "movements")
     stored = tables.movements(spark, data_dir).select(*MOVEMENT_TABLE_COLUMNS)
@@ -114,7 +119,7 @@ LOAD_HOUR = "2026-05-11-12"
 def movement_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one hour into the movement tables twice; the second load changes nothing."""
     use_utc(spark)
-    table = _stored_movement_table(spark, data_dir)
+    table = stored_movement_table(spark, data_dir)
     moves = extract_hour(positions(spark, data_dir), airports(spark, data_dir), hour_of(LOAD_HOUR))
     moves = checkpointed(spark, moves.withColumn("batch_hour", F.lit(LOAD_HOUR)))
     write_movement_hour(moves, table, LOAD_HOUR)
@@ -154,7 +159,7 @@ def hourly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     runnable = runnable_hours(present, own=False).withColumn("_day", F.floor(F.col("_run") / 24))
     runnable = runnable.join(days, "_day", "left_semi").select(hour_index_key("_run").alias("h"))
     hours = sorted(r.h for r in runnable.collect())
-    table = _stored_movement_table(spark, data_dir)
+    table = stored_movement_table(spark, data_dir)
     flight_table = fresh_dir(spark, "flight_table")
     tables.ensure_flight_table(spark, f"{flight_table}/refresh_hour={STORED_PARTITION}")
     tables.flights(spark, data_dir).write.mode("append").parquet(
@@ -178,30 +183,38 @@ def new_flights_schema(spark: SparkSession, data_dir: str):
 CSV_HOUR = "2026-05-12-01"
 
 
-def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job as landed: the current and previous hourly CSV files, batch from the file name.
+def movements_of_lines(
+    spark: SparkSession, lines: DataFrame, airports_df: DataFrame, hour: str, scan: str, previous: bool = True
+) -> DataFrame:
+    """What the run for ``hour`` reports from landed CSV lines of that hour and the one before.
 
-    Only the lines of the two files are parsed, once; good rows and lines that do not
-    parse (kept with file name, line number and problem) are written side by side.
+    ``lines`` holds file_name, line_no and line; a line's batch comes from its file's name.
+    Lines are parsed once and stored under ``scan``, good ones beside those that do not parse
+    (with file name, line number and problem). ``previous`` tells whether the hour before has
+    a file; without one the run reports nothing.
     """
-    use_utc(spark)
-    run = hour_of(CSV_HOUR)
-    prev_key = datetime.fromtimestamp((run - 1) * 3600, tz=timezone.utc).strftime("%Y-%m-%d-%H")
-    lines = tables.read_table(spark, data_dir, "position_lines")
-    two_files = lines.where(file_hour_key("file_name").isin(CSV_HOUR, prev_key))
-    parsed = parse_position_lines(two_files)
-    scan = fresh_dir(spark, "position_lines_scan")
-    parsed.withColumn(
+    run = hour_of(hour)
+    parsed = parse_position_lines(lines).withColumn(
         "status", F.when(F.col("problem").isNull(), "good").otherwise("quarantined")
-    ).write.partitionBy("status").parquet(scan)
-    landed = spark.read.schema(tables.with_fields(parsed.schema, ("status", "string"))).parquet(scan)
-    good = landed.where(F.col("status") == "good")
-    present = landed.select(key_to_hour_index("batch_hour").alias("_h")).where("_h IS NOT NULL").distinct()
+    )
+    parsed.write.partitionBy("status").parquet(scan)
+    good = spark.read.schema(parsed.schema).parquet(scan).where(F.col("status") == "good")
     clean = good.where(F.col("time_position").isNotNull()).select(
         "icao24", "time_position", "onground", "lon", "lat", "batch_hour"
     )
-    moves = hourly_movements(clean, present, airports(spark, data_dir), runs=[run]).drop(
-        "distance_km"
+    present = spark.createDataFrame([(run - 1,)] if previous else [], "_h bigint")
+    return hourly_movements(clean, present, airports_df, runs=[run]).drop("distance_km")
+
+
+def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly job as landed: the lines of the current and the previous hour's CSV files."""
+    use_utc(spark)
+    before = hour_key_of(hour_of(CSV_HOUR) - 1)
+    lines = tables.read_table(spark, data_dir, "position_lines")
+    two_files = lines.where(file_hour_key("file_name").isin(CSV_HOUR, before))
+    previous = not lines.where(file_hour_key("file_name") == before).isEmpty()
+    moves = movements_of_lines(
+        spark, two_files, airports(spark, data_dir), CSV_HOUR, fresh_dir(spark, "position_lines_scan"), previous
     )
     table = fresh_dir(spark, "movements")
     write_movement_hour(moves, table, CSV_HOUR)

@@ -16,12 +16,14 @@ from aerotrack.plans.common import airports, positions
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
 from aerotrack.sources.csvfiles import (
+    LANDED_SCHEMA,
     parse_position_lines,
     read_airport_csv,
     read_position_csv,
     write_airport_csv,
     write_position_csv,
 )
+from aerotrack.sources.hourfiles import PollFiles, hour_files
 from aerotrack.sources.snapshots import audit_snapshots, flatten_snapshots
 
 ALL_POSITION_COLUMNS = tables.POSITION_COLUMNS + ["poll_time"]
@@ -114,6 +116,30 @@ def write_hourly_batches(df: DataFrame, path: str) -> None:
     )
 
 
+def hourly_file_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day's polls landed one file each, then joined into one file for each hour.
+
+    Gives, per hour, the polls joined, the records and fixes read back, and the files stored.
+    """
+    polls = PollFiles(spark)
+    polls.land(positions(spark, data_dir).select(*ALL_POSITION_COLUMNS))
+    target = fresh_dir(spark, "hour_files")
+    joined = polls.merge(target)
+    stored = hour_files(spark, target)
+    counts = spark.createDataFrame(
+        [(hour, joined[hour], len(files)) for hour, files in stored.items()],
+        "batch_hour string, poll_files bigint, stored_files bigint",
+    )
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    records = spark.read.schema(LANDED_SCHEMA).option("nullValue", "None").option("escape", '"').csv(target)
+    records = records.groupBy(F.substring_index(name, "_", 1).alias("batch_hour")).agg(
+        F.count("*").alias("reports"), F.count("time_position").alias("fixes")
+    )
+    return records.join(F.broadcast(counts), "batch_hour").select(
+        "batch_hour", "poll_files", "reports", "fixes", "stored_files"
+    )
+
+
 def hourly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports gathered into one stored batch per hour of poll time, nothing dropped."""
     pos = positions(spark, data_dir).select(*ALL_POSITION_COLUMNS)
@@ -180,6 +206,12 @@ SELECT file_name, batch_hour, hour_start, previous_hour,
 FROM q
 """
 
+HOURLY_FILE_MERGE_SQL = f"""
+SELECT {S.hour_of_ts('poll_time')} AS batch_hour, count(DISTINCT poll_time) AS poll_files,
+       count(*) AS reports, count(time_position) AS fixes, 1 AS stored_files
+FROM positions GROUP BY 1
+"""
+
 HOURLY_COMPACTION_SQL = f"""
 SELECT {_POS_COLS}, {S.hour_of_ts('poll_time')} AS batch_hour FROM positions
 """
