@@ -7,12 +7,13 @@ result still clears the hour.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotrack.functions.timekeys import file_hour_key, hour_index, hour_index_key
+from aerotrack.functions.timekeys import file_hour_key, hour_index_key
 from aerotrack.operators.movements import hourly_movements, runnable_hours
 from aerotrack.operators.tracks import clean_positions
 from aerotrack.plans import sqlparts as S
@@ -21,6 +22,7 @@ from aerotrack.plans.flights import new_flights
 from aerotrack.session import checkpointed, fresh_dir, use_utc
 from aerotrack.sources import tables
 from aerotrack.sources.csvfiles import parse_position_lines
+from aerotrack.sources.files import list_files
 from aerotrack.sources.snapshots import flatten_snapshots
 
 MOVEMENT_TABLE_COLUMNS = ["kind", "icao24", "time_position", "id", "batch_hour"]
@@ -70,13 +72,11 @@ EXTRACTION_HOUR = "2026-05-11-12"
 
 
 def hourly_movement_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly job for 2026-05-11 12 UTC; its output hour is written, rerun, and read back."""
+    """Run the hourly job for 2026-05-11 12 UTC; its output hour is written and read back."""
     pos = positions(spark, data_dir)
     moves = extract_hour(pos, airports(spark, data_dir), hour_of(EXTRACTION_HOUR))
     table = fresh_dir(spark, "movements")
     write_movement_hour(moves, table, EXTRACTION_HOUR)
-    # A rerun of the hour replaces the same folder and leaves the same rows.
-    write_movement_hour(moves, table, EXTRACTION_HOUR)
     return read_movement_table(spark, table)
 
 
@@ -87,21 +87,39 @@ def backfill_movements(pos: DataFrame, airports_df: DataFrame) -> DataFrame:
     )
 
 
-def write_movements_by_hour(df: DataFrame, table: str) -> None:
-    """Write movements partitioned by batch hour; rerunning replaces the hours it writes."""
+def write_movements_by_hour(df: DataFrame, table: str, runs: DataFrame) -> None:
+    """Replace the movements of all hours in ``runs`` (``_run``, hour indexes); other hours stay.
+
+    A run that finds nothing for an hour clears what an earlier one stored there.
+    """
+    spark = df.sparkSession
+    before = set(list_files(spark, table))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_hour", "kind")
         .parquet(table)
     )
+    # Files that are still there belong to an hour and kind without new movements.
+    left = before & set(list_files(spark, table))
+    kept = {re.search(r"/batch_hour=([^/]+)/kind=([^/]+)/", f.path).groups() for f in left}
+    if kept:
+        ran = {r.h for r in runs.select(hour_index_key("_run").alias("h")).collect()}
+        nothing = spark.createDataFrame([], df.drop("batch_hour", "kind").schema)
+        for hour, kind in sorted(kept):
+            if hour in ran:
+                nothing.write.mode("overwrite").parquet(f"{table}/batch_hour={hour}/kind={kind}")
+
+
+def backfill_hours(pos: DataFrame, airports_df: DataFrame, table: str) -> None:
+    """Run every hour of ``pos`` in one pass and replace these hours in the movement table."""
+    write_movements_by_hour(backfill_movements(pos, airports_df), table, runnable_hours(present_hours(pos)))
 
 
 def movement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of the position day recomputed in one pass, written by batch hour."""
-    moves = backfill_movements(positions(spark, data_dir), airports(spark, data_dir))
     table = fresh_dir(spark, "movements")
-    write_movements_by_hour(moves, table)
+    backfill_hours(positions(spark, data_dir), airports(spark, data_dir), table)
     return read_movement_table(spark, table)
 
 
@@ -224,14 +242,8 @@ def csv_hour_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements of every hour detected straight from landed JSON snapshots, by hour of poll time."""
     use_utc(spark)
-    rows = flatten_snapshots(tables.read_table(spark, data_dir, "snapshots"))
-    moves = hourly_movements(
-        clean_positions(rows),
-        rows.select(hour_index("poll_time").alias("_h")).distinct(),
-        airports(spark, data_dir),
-    ).drop("distance_km")
     table = fresh_dir(spark, "movements")
-    write_movements_by_hour(moves, table)
+    backfill_hours(flatten_snapshots(tables.read_table(spark, data_dir, "snapshots")), airports(spark, data_dir), table)
     return read_movement_table(spark, table)
 
 

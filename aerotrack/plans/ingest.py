@@ -106,10 +106,22 @@ def file_hour_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_hourly_batches(df: DataFrame, path: str) -> None:
-    """Store rows as one partition per batch hour; rewriting an hour replaces only that hour."""
+# Reports of one hour that go into one file.
+HOUR_ROWS = 5_000_000
+
+
+def write_hourly_batches(df: DataFrame, path: str, rows_per_file: int = HOUR_ROWS) -> None:
+    """Store rows as one partition per batch hour; rewriting an hour replaces only that hour.
+
+    An hour is one file, or several of about ``rows_per_file`` rows.
+    """
+    files = F.ceil(F.count("*") / rows_per_file).alias("_files")
+    sized = df.join(F.broadcast(df.groupBy("batch_hour").agg(files)), "batch_hour")
+    sized = sized.withColumn("_file", F.pmod(F.xxhash64("icao24", "time_position", "poll_time"), F.col("_files")))
     (
-        df.write.mode("overwrite")
+        sized.repartition("batch_hour", "_file")
+        .select(*df.columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_hour")
         .parquet(path)
@@ -151,11 +163,16 @@ def hourly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*ALL_POSITION_COLUMNS, "batch_hour")
 
 
+def replace_dimension(airports_df: DataFrame, location: str) -> None:
+    """Put the facility list in place of whatever the dimension at ``location`` held."""
+    airports_df.select(*tables.AIRPORT_COLUMNS).write.mode("overwrite").parquet(location)
+
+
 def airport_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension replaced as a whole from the landed list, every type kept."""
-    path = fresh_dir(spark, "airports_dim")
-    airports(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*tables.AIRPORT_COLUMNS)
+    location = fresh_dir(spark, "airports_dim")
+    replace_dimension(airports(spark, data_dir), location)
+    return spark.read.parquet(location).select(*tables.AIRPORT_COLUMNS)
 
 
 def airport_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,8 @@ def remove(spark: SparkSession, path: str) -> None:
     """Delete a file or folder that the caller wrote itself."""
     store, target = _resolve(spark, path)
     store.delete(target, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, target = _resolve(spark, path)
+    return store.exists(target)

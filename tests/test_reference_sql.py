@@ -20,12 +20,13 @@ from aerotrack.plans import (
     quality,
     reports,
     tracks,
+    warehouse,
 )
 from aerotrack.streaming import counts, ingest as stream_ingest, movements as stream_movements
 from conftest import data_root, duck_views
 from helpers import assert_same_rows
 
-MODULES = [backfill, tracks, matching, flights, reports, quality, diagnostics, ingest, hourly, counts,
+MODULES = [backfill, warehouse, tracks, matching, flights, reports, quality, diagnostics, ingest, hourly, counts,
            stream_ingest, stream_movements]
 # Stream jobs replay the whole table several times; they are checked on one folder.
 SLOW = {"stream_movements", "stream_airport_activity"}
