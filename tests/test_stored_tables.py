@@ -49,8 +49,13 @@ def test_movements_packed_by_day(spark, small_dir):
     assert set(files_per_day(spark, store).values()) == {1}
     assert_same_rows(store.read().collect(), stored)
     # Another object packs again, with a small limit, and leaves the files that it did not write.
+    # Spark would write parts as small as these together.
     other = MovementStore(spark, store.folder)
-    other.pack_days(max_bytes=400)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        other.pack_days(max_bytes=400)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert_same_rows(other.read().collect(), stored)
     assert any(n > 2 for n in files_per_day(spark, other).values())
 
