@@ -46,6 +46,7 @@ MOVEMENT_SCHEMA = (
 PROGRESS_SCHEMA = (
     "batch_id bigint, max_poll bigint, seen array<bigint>, closed array<bigint>, ran array<bigint>"
 )
+FLIGHT_SCHEMA = f"{tables.FLIGHT_DDL}, refresh_hour string, batch_id bigint"
 # Progress-log ids before the first and after the last micro-batch.
 START_BATCH = -1
 FINAL_BATCH = 2**62
@@ -85,10 +86,6 @@ class MovementStream:
     def flights(self) -> str:
         return f"{self.base}/flights"
 
-    @property
-    def appended(self) -> str:
-        return f"{self.base}/appended_flights"
-
     # -- state ---------------------------------------------------------------
 
     def init_state(self) -> None:
@@ -140,20 +137,30 @@ class MovementStream:
         moves.write.mode("overwrite").partitionBy("batch_hour").parquet(
             f"{self.movements}/batch_id={batch_id}"
         )
-        if self.refresh_flights:
-            self._refresh(sorted(hours)[-1])
-
-    def _refresh(self, hour: int) -> None:
-        current = self.spark.read.parquet(self.flights)
-        moves = self.read_movements(deduplicate=False)
-        fresh = new_flights(moves, self.airports, current).withColumn(
-            "refresh_hour", F.lit(self._key(hour))
+
+    def start_flights(self, flights: DataFrame) -> None:
+        """Begin the flight table with the flights known before the stream."""
+        flights.withColumn("refresh_hour", F.lit(None).cast("string")).write.mode("overwrite").parquet(
+            f"{self.flights}/batch_id={START_BATCH}"
         )
+
+    def read_flights(self) -> DataFrame:
+        """The flight table, with the refresh and the batch that appended each row."""
+        return self.spark.read.schema(FLIGHT_SCHEMA).parquet(self.flights)
+
+    def refresh(self, ran: set[int], batch_id: int) -> None:
+        """Append the flights that the table lacks, once the progress log names the hours that ran.
+
+        They are one write under the batch id, made from what earlier batches appended, so a
+        batch that is replayed puts the same rows in place.
+        """
+        if not self.refresh_flights or not ran:
+            return
+        current = self.read_flights().where(F.col("batch_id") < batch_id)
+        fresh = new_flights(self.read_movements(deduplicate=False), self.airports, current)
         staged = fresh_dir(self.spark, "flight_stream_stage")
-        fresh.write.parquet(staged)
-        done = self.spark.read.parquet(staged)
-        done.drop("refresh_hour").write.mode("append").parquet(self.flights)
-        done.write.mode("append").parquet(self.appended)
+        fresh.withColumn("refresh_hour", F.lit(self._key(max(ran)))).write.parquet(staged)
+        self.spark.read.parquet(staged).write.mode("overwrite").parquet(f"{self.flights}/batch_id={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` body."""
@@ -193,12 +200,14 @@ class MovementStream:
         # way is simply run again.
         self.run_hours(ran, seen, batch_id)
         self._save(batch_id, max_poll, seen, closed_now & seen, ran)
+        self.refresh(ran, batch_id)
 
     def close_all(self) -> None:
         """Close every hour still open once the source has drained."""
         max_poll, seen, closed = self._state(FINAL_BATCH)
         self.run_hours(seen - closed, seen, FINAL_BATCH)
         self._save(FINAL_BATCH, max_poll, seen, seen, seen - closed)
+        self.refresh(seen - closed, FINAL_BATCH)
 
     # -- results -------------------------------------------------------------
 
@@ -268,7 +277,7 @@ def _run(
     stream = MovementStream(spark, apt, base, refresh_flights)
     stream.init_state()
     if refresh_flights:
-        tables.flights(spark, data_dir).write.parquet(stream.flights)
+        stream.start_flights(tables.flights(spark, data_dir))
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
     land_in_table_order(
         pos, landing, lambda: run_position_stream(stream, landing, checkpoint, pos.schema), files
@@ -294,8 +303,7 @@ def stream_airport_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights appended to the flight table as the movement stream reports their arrivals."""
     stream = _run(spark, data_dir, refresh_flights=True)
-    schema = tables.with_fields(tables.flights(spark, data_dir).schema, ("refresh_hour", "string"))
-    return spark.read.schema(schema).parquet(stream.appended)
+    return stream.read_flights().where(F.col("batch_id") > START_BATCH).drop("batch_id")
 
 
 # Late rows only show when micro-batches are short: land each half as this many files.

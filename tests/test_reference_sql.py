@@ -13,10 +13,12 @@ import pytest
 from aerotrack.plans import (
     backfill,
     diagnostics,
+    encounters,
     flights,
     hourly,
     ingest,
     matching,
+    network,
     quality,
     reports,
     tracks,
@@ -26,7 +28,7 @@ from aerotrack.streaming import counts, ingest as stream_ingest, movements as st
 from conftest import data_root, duck_views
 from helpers import assert_same_rows
 
-MODULES = [backfill, warehouse, tracks, matching, flights, reports, quality, diagnostics, ingest, hourly, counts,
+MODULES = [backfill, encounters, network, warehouse, tracks, matching, flights, reports, quality, diagnostics, ingest, hourly, counts,
            stream_ingest, stream_movements]
 # Stream jobs replay the whole table several times; they are checked on one folder.
 SLOW = {"stream_movements", "stream_airport_activity"}

@@ -62,6 +62,24 @@ def test_movement_stream_reruns_hours_when_rows_arrive_late(spark, small_dir):
     assert_same_rows(stream.read_movements().collect(), expected)
 
 
+def test_flight_updates_are_complete_and_can_be_replayed(spark, small_dir):
+    from aerotrack.plans.flights import new_flights
+    from aerotrack.streaming.movements import START_BATCH, _run
+    from helpers import assert_same_rows
+
+    stream = _run(spark, small_dir, refresh_flights=True)
+    table = stream.read_flights()
+    appended = table.where(f"batch_id > {START_BATCH}").collect()
+    assert appended and table.where(f"batch_id = {START_BATCH}").count() == tables.flights(spark, small_dir).count()
+    moves = stream.read_movements(deduplicate=False)
+    assert new_flights(moves, stream.airports, table).isEmpty()
+    # The last batch stopped before its flights were stored, and is run again.
+    last = max(r.batch_id for r in appended)
+    table.where("false").drop("batch_id").write.mode("overwrite").parquet(f"{stream.flights}/batch_id={last}")
+    stream.close_all()
+    assert_same_rows(stream.read_flights().where(f"batch_id > {START_BATCH}").collect(), appended)
+
+
 def test_late_rows_are_position_rows(spark, small_dir):
     from aerotrack.streaming.movements import stream_late_rows
 
