@@ -86,12 +86,13 @@ def identify_language(
             )
         found, scores, rejected = [], [], []
         for value in texts.to_pylist():
-            raw = _letters(value or "")
-            if not packers or not raw.strip():
+            # Signs such as a half or a superscript two count as word characters, but are no letters.
+            if not packers or not any(map(str.isalpha, value or "")):
                 found.append(UNDETERMINED)
                 scores.append(0.0)
                 rejected.append(True)
                 continue
+            raw = _letters(value)
             parts = [raw[i : i + chunk_bytes] for i in range(0, len(raw), chunk_bytes)]
             parts[-1] += _FILLER
             sizes = sorted((sum(len(p.compress(x)) for x in parts), i) for i, p in enumerate(packers))
