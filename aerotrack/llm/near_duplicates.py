@@ -12,14 +12,16 @@ of 1 - s**d, so a dozen trees find practically all. Every link is confirmed on t
 
 from __future__ import annotations
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerotrack.llm.frames import whole_groups
 from aerotrack.llm.words import Words, gather, mix, slices, split_words
-from aerotrack.session import checkpointed
+from aerotrack.session import checkpointed as _checkpointed
 
 POSITIONS = 128
 _rng = np.random.default_rng(11)
@@ -28,6 +30,17 @@ _OFFSETS = _rng.integers(0, 2**32, POSITIONS, dtype=np.uint32)
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, signature array<int>"
 
 
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Store ``df``, after removing the shuffle files of steps that are stored already.
+
+    Spark removes them only when the driver's JVM collects its garbage, which may be long after
+    the many rounds of this operator.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return _checkpointed(spark, df)
+
+
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
     """Distinct shingle hashes of each text, sorted; texts of fewer words are one shingle."""
     at, hashes = words.windows(size)
