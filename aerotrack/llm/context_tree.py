@@ -19,13 +19,20 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from aerotrack.llm.frames import whole_groups
+from aerotrack.llm.frames import stored
 from aerotrack.llm.words import LOWER, Words, slices, split_words, sum_by_text, text_bytes
 from aerotrack.session import checkpointed
 
 _PACK_BYTES = 16 << 20
 _PACK = "pack long, ids array<long>, learn array<boolean>, sizes array<long>, data binary"
+# Texts are cut into words and byte strings this many bytes at a time.
+_SLICE_BYTES = 1 << 20
+_SCORES = pa.schema(
+    [("id", pa.int64()), ("learned", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64())]
+    + [("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("bits_per_byte", pa.float64())]
+)
 _U = np.uint64
 
 
@@ -57,7 +64,7 @@ def _unpacked(batch: pa.RecordBatch, i: int):
     offsets = np.concatenate([[0], np.cumsum(batch.column("sizes")[i].values.to_numpy())]).astype(np.int64)
     texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     columns = [batch.column("ids")[i].values, batch.column("learn")[i].values, texts]
-    return slices([pa.RecordBatch.from_arrays(columns, ["id", "learn", "text"])])
+    return slices([pa.RecordBatch.from_arrays(columns, ["id", "learn", "text"])], size=_SLICE_BYTES)
 
 
 def _grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,41 +163,41 @@ def tree_scores(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _score(depth: int, ends: int, total: int, distinct: int):
-    """Scores of the texts of each pack, from its row and its answers, sorted by pack."""
-
-    def run(batches):
-        for table in whole_groups(batches, "pack"):
-            packs = table.column("pack").to_numpy()
-            kinds = table.column("kind").to_numpy()
-            for i in np.flatnonzero(kinds == 0):
-                answers = []
-                for kind in (1, 2):
-                    own = np.flatnonzero((packs == packs[i]) & (kinds == kind))
-                    keys, values = (table.column(c).take(pa.array(own)).to_numpy() for c in ("key", "value"))
-                    order = np.argsort(keys)
-                    answers.append((keys[order], values[order]))
-                for part in _unpacked(table, int(i)):
-                    words = split_words(part.column("text"), True)
-                    counts = answers[0][1][np.searchsorted(answers[0][0], words.hashes.view(np.int64))]
-                    grams, first = _grams(words, depth)
-                    score = sum_by_text(answers[1][1][np.searchsorted(answers[1][0], grams)], first)
-                    tokens = words.counts + 1
-                    known = sum_by_text(counts > 0, words.first) + (ends > 0)
-                    base = sum_by_text(np.log10(counts + 1.0), words.first) + math.log10(ends + 1)
-                    base -= tokens * math.log10(total + distinct + 1)
-                    columns = [part.column("id"), part.column("learn"), tokens, known, np.full(len(tokens), total), base, score]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    """Scores of the texts of one pack, from its row and its answers."""
+
+    def run(pack: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, values, is_word = (answers.column(c).to_numpy() for c in ("key", "value", "is_word"))
+        known = []
+        for own in (np.flatnonzero(is_word), np.flatnonzero(~is_word)):
+            own = own[np.argsort(keys[own])]
+            known.append((keys[own], values[own]))
+        (word_keys, word_counts), (gram_keys, gram_scores) = known
+        scored = []
+        for part in _unpacked(pack, 0):
+            words = split_words(part.column("text"), True)
+            counts = word_counts[np.searchsorted(word_keys, words.hashes.view(np.int64))]
+            grams, first = _grams(words, depth)
+            score = sum_by_text(gram_scores[np.searchsorted(gram_keys, grams)], first)
+            tokens = words.counts + 1
+            n_known = sum_by_text(counts > 0, words.first) + (ends > 0)
+            base = sum_by_text(np.log10(counts + 1.0), words.first) + math.log10(ends + 1)
+            base -= tokens * math.log10(total + distinct + 1)
+            bits = -score * math.log2(10) / np.diff(first)
+            columns = [part.column("id"), part.column("learn"), tokens, n_known, np.full(len(tokens), total), base, score, bits]
+            scored.append(pa.RecordBatch.from_arrays(list(map(pa.array, columns)), _SCORES.names))
+        return pa.Table.from_batches(scored)
 
     return run
 
 
 def score_texts(docs: DataFrame, key: str, learn: str, text: str = "text", depth: int = 4) -> DataFrame:
-    """Score every text: (id, learned, n_tokens, n_known, train_tokens, base_score, score).
+    """Score every text: (id, learned, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte).
 
     The boolean column ``learn`` marks the texts to learn from (null: not). ``score`` is the
     log10 probability of the text's bytes and its end, with A-Z read as a-z. ``base_score`` is
     that of its words and its end by add-one word counts; ``n_known`` of the ``n_tokens`` were
-    learned, out of ``train_tokens``. Null texts are empty, and rows of one id stay separate.
+    learned, out of ``train_tokens``. ``bits_per_byte`` is the code length of the text under the
+    tree, its end counted as a byte. Null texts are empty, and rows of one id stay separate.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
@@ -198,15 +205,13 @@ def score_texts(docs: DataFrame, key: str, learn: str, text: str = "text", depth
     asked = "pack long, key long, learned long"
     everywhere = F.sum("learned").over(Window.partitionBy("key"))
     leads = F.row_number().over(Window.partitionBy("key").orderBy("pack")) == 1
-    words = checkpointed(spark, packs.mapInArrow(_questions(None), asked).select("*", everywhere.alias("n"), leads.alias("leads")))
+    words = stored(packs.mapInArrow(_questions(None), asked).select("pack", "key", "learned", everywhere.alias("n"), leads.alias("leads")), "words")
     sums = words.agg(F.sum("learned").alias("total"), F.count_if(F.col("leads") & (F.col("n") > 0)).alias("distinct")).first()
     ends = packs.agg(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
-    grams = packs.mapInArrow(_questions(depth), asked)
+    grams = stored(packs.mapInArrow(_questions(depth), asked), "byte_strings")
     scores = tree_scores(checkpointed(spark, grams.groupBy("key").agg(F.sum("learned").alias("n"))), depth)
-    answers = words.select("pack", F.lit(1).alias("kind"), "key", F.col("n").cast("double").alias("value")).union(
-        grams.join(scores, "key").select("pack", F.lit(2), "key", "value")
+    answers = words.select("pack", "key", F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word")).union(
+        grams.join(scores, "key").select("pack", "key", "value", F.lit(False))
     )
-    together = packs.withColumn("kind", F.lit(0)).unionByName(answers, allowMissingColumns=True)
-    schema = "id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     run = _score(depth, ends, (sums["total"] or 0) + ends, sums["distinct"] + (ends > 0))
-    return together.repartition("pack").sortWithinPartitions("pack").mapInArrow(run, schema)
+    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(run, from_arrow_schema(_SCORES))

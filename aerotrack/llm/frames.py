@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
 from aerotrack.llm.words import SLICE_BYTES, slices
+from aerotrack.session import fresh_dir
 
 
 def learning_fold(key: Column, folds: int, held_out: int) -> Column:
@@ -20,6 +21,16 @@ def learning_fold(key: Column, folds: int, held_out: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == held_out, F.lit(True))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a Parquet table in the shared folder and read them from there.
+
+    Takes a fraction of a checkpoint's disk for long, narrow tables.
+    """
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def with_text_columns(
     docs: DataFrame,
     text: str,

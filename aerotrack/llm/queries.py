@@ -156,6 +156,7 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_tokens",
         "base_score",
         "score",
+        "bits_per_byte",
     )
 
 
