@@ -17,6 +17,9 @@ from aerotrack.operators.pairing import next_at_or_after
 from aerotrack.operators.sizing import broadcast_if_small
 from aerotrack.sources.tables import FLIGHT_COLUMNS
 
+# Many unconfigured transmitters share this address, so its movements are no single aircraft's.
+SHARED_ADDRESS = "000000"
+
 
 def served_airports(airports: DataFrame) -> DataFrame:
     """Facilities flights may be enriched with: type ends in 'airport' (case-sensitive)."""

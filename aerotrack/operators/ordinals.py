@@ -23,7 +23,8 @@ def with_running_count(
     """Add ``_count``: rows with ``flag`` true at or before each row, per key, in ``order``.
 
     ``order`` starts with a non-null epoch-seconds column; fields sort ascending,
-    nulls first; equal rows are counted one after the other.
+    nulls first; equal rows are counted one after the other. ``flag`` may also be an integer
+    column, which is added up.
     """
     keys = list(keys)
     bucket = F.floor(F.col(order[0]) / bucket_seconds)

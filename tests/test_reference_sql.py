@@ -12,24 +12,27 @@ import pytest
 
 from aerotrack.plans import (
     backfill,
+    capacity,
     diagnostics,
     encounters,
     flights,
     hourly,
     ingest,
+    live,
     matching,
     network,
     quality,
+    recovery,
     reports,
     tracks,
     warehouse,
 )
-from aerotrack.streaming import counts, ingest as stream_ingest, movements as stream_movements
+from aerotrack.streaming import counts, ingest as stream_ingest, movements as stream_movements, sessions
 from conftest import data_root, duck_views
 from helpers import assert_same_rows
 
 MODULES = [backfill, encounters, network, warehouse, tracks, matching, flights, reports, quality, diagnostics, ingest, hourly, counts,
-           stream_ingest, stream_movements]
+           stream_ingest, stream_movements, sessions, live, capacity, recovery]
 # Stream jobs replay the whole table several times; they are checked on one folder.
 SLOW = {"stream_movements", "stream_airport_activity"}
 
