@@ -15,9 +15,10 @@ facilities can be built, not by the size of the position data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrack.functions.geo import (
@@ -26,8 +27,10 @@ from aerotrack.functions.geo import (
     grid_cell,
     haversine_km,
     reach_cells,
+    xyz_km,
 )
 from aerotrack.operators.sizing import MAX_BROADCAST_ROWS, at_most
+from aerotrack.session import checkpointed
 
 # Widening of the cell reach so floating-point rounding can never drop a pair (1 mm).
 _REACH_SLACK_KM = 1e-6
@@ -173,15 +176,58 @@ def with_nearest(
     )
 
 
-# Search levels (cell side in km) for the unbounded nearest search; the last covers
-# the whole sphere, so every point with a coordinate is resolved.
-NEAREST_LEVELS_KM = (25.0, 200.0, 1600.0, 2.0 * EARTH_RADIUS_KM + 1.0)
+# Search levels (cell side in km) for the unbounded nearest search. Points that no level
+# resolves are far from every facility, and are looked up by the cell they lie in.
+NEAREST_LEVELS_KM = (25.0, 200.0)
+_FAR_SIDE_KM = 100.0
+_WIDE_SIDE_KM = 400.0
 
 
 def _chord_km(arc_km: Column) -> Column:
     return F.lit(2.0 * EARTH_RADIUS_KM) * F.sin(arc_km / F.lit(2.0 * EARTH_RADIUS_KM))
 
 
+def _apart_km(a: Sequence[Column], b: Sequence[Column]) -> Column:
+    return F.sqrt(sum((u - v) * (u - v) for u, v in zip(a, b, strict=True)))
+
+
+def _far_index(points: DataFrame, facilities: DataFrame, lat: str, lon: str) -> DataFrame:
+    """One row per cell that holds points: the facilities that can be nearest to a point in it.
+
+    Facilities are grouped into wide cells first. One facility of each gives an upper bound for
+    the distance from the middle of a cell of points, and only wide cells that reach within this
+    bound are opened. Of their facilities, those stay that are further away than the nearest one
+    by no more than the cell's diagonal. The number of cells of either kind is bounded by the
+    Earth's surface, whatever the number of points and facilities.
+    """
+    diagonal = _FAR_SIDE_KM * math.sqrt(3)
+    axes = ("cx", "cy", "cz")
+    middle = [(F.col(c) + 0.5) * _FAR_SIDE_KM for c in axes]
+    placed = facilities.where(F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull()).select(
+        grid_cell("latitude_deg", "longitude_deg", _WIDE_SIDE_KM).alias("wide"),
+        F.struct(*(v.alias(n) for v, n in zip(xyz_km("latitude_deg", "longitude_deg"), "xyz", strict=True))).alias("at"),
+        F.struct("id", F.col("latitude_deg").alias("flat"), F.col("longitude_deg").alias("flon")).alias("fac"),
+    )
+    wide_cells = placed.groupBy("wide").agg(F.min("at").alias("at")).agg(F.collect_list(F.struct("wide", "at"))).scalar()
+
+    def from_middle(at: Column) -> Column:
+        return _apart_km(middle, [at[n] for n in "xyz"])
+
+    def wide_from_middle(wide: Column) -> Column:
+        return _apart_km(middle, [(wide[c] + 0.5) * _WIDE_SIDE_KM for c in axes])
+
+    cells = points.select(grid_cell(lat, lon, _FAR_SIDE_KM).alias("_cell")).distinct().select("_cell.*")
+    cells = cells.withColumn("wide_cells", wide_cells)
+    cells = cells.withColumn("bound", F.array_min(F.transform("wide_cells", lambda w: from_middle(w["at"]))) + diagonal)
+    reach = F.col("bound") + _WIDE_SIDE_KM * math.sqrt(3) / 2 + _REACH_SLACK_KM
+    opened = F.filter("wide_cells", lambda w: wide_from_middle(w["wide"]) <= reach)
+    near = cells.select(*axes, F.explode(F.transform(opened, lambda w: w["wide"])).alias("wide")).join(placed, "wide")
+    near = near.select(*axes, "fac", from_middle(F.col("at")).alias("km"))
+    nearest = F.min("km").over(Window.partitionBy(*axes))
+    kept = near.withColumn("nearest", nearest).where(F.col("km") <= F.col("nearest") + diagonal + _REACH_SLACK_KM)
+    return kept.groupBy(*axes).agg(F.collect_list("fac").alias("_facs"))
+
+
 def nearest_any_distance(
     points: DataFrame,
     facilities: DataFrame,
@@ -195,28 +241,24 @@ def nearest_any_distance(
     Exact, by widening search: at a level with cell side ``s`` a facility is listed in
     the 27 cells around its own, so a point sees every facility in its neighbouring
     cells; when the best of them is within chord distance ``s`` no facility outside
-    can be nearer. Unresolved points go on to the next, coarser level. The input
-    should be cheap to recompute or persisted, since each level reads it again; a
+    can be nearer. Unresolved points go on to the next, coarser level, and what is left
+    then is compared with the few facilities that can be nearest to a point in its cell.
+    The input should be cheap to recompute or persisted, since each level reads it again; a
     level redoes the (broadcast, shuffle-free) lookups of the levels before it, which
-    measured cheaper than writing each level out.
+    measured cheaper than writing each level out. Only the points left after the last level
+    are checkpointed, when the search is set up.
     """
     has_coord = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    results = [points.where(~has_coord).withColumn("nearest_km", F.lit(None).cast("double"))]
+    out = points.where(~has_coord).withColumn("nearest_km", F.lit(None).cast("double"))
     pending = points.where(has_coord)
     small = index_fits(facilities, 27, max_broadcast_rows)
-    for i, side in enumerate(levels_km):
-        index = facility_index(facilities, side, side)
-        looked = _lookup(pending, index, side, lat, lon, small)
-        best = F.array_min(F.transform(_scored(lat, lon), lambda x: x["distance_km"]))
+    best = F.array_min(F.transform(_scored(lat, lon), lambda x: x["distance_km"]))
+    for side in levels_km:
+        looked = _lookup(pending, facility_index(facilities, side, side), side, lat, lon, small)
         scored = looked.withColumn("nearest_km", best).drop("_facs")
-        last = i == len(levels_km) - 1
-        done = F.col("nearest_km").isNotNull() & (_chord_km(F.col("nearest_km")) <= side)
-        if last:
-            results.append(scored)
-        else:
-            results.append(scored.where(done))
-            pending = scored.where(~F.coalesce(done, F.lit(False))).drop("nearest_km")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        done = F.coalesce(_chord_km(F.col("nearest_km")) <= side, F.lit(False))
+        out = out.unionByName(scored.where(done))
+        pending = scored.where(~done).drop("nearest_km")
+    pending = checkpointed(points.sparkSession, pending)
+    far = _lookup(pending, _far_index(pending, facilities, lat, lon), _FAR_SIDE_KM, lat, lon, False)
+    return out.unionByName(far.withColumn("nearest_km", best).drop("_facs"))

@@ -131,6 +131,18 @@ def test_unbounded_nearest_distance_equals_brute_force(spark, pts):
         assert math.isclose(got[i], want, abs_tol=1e-6)
 
 
+def test_nearest_of_a_dense_region_seen_from_far_away(spark):
+    pts = [(-60.0, -150.0), (-60.0, -149.9), (35.0, -40.0), (89.9, 10.0), (0.0, 179.99), (48.0, 8.0)]
+    facilities = [(i, 40 + i % 15 + i / 1000, i % 20 - i / 900) for i in range(300)]
+    pf = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)], "pid int, lat double, lon double")
+    ff = spark.createDataFrame(facilities, "id long, latitude_deg double, longitude_deg double")
+    got = {r.pid: r.nearest_km for r in nearest_any_distance(pf, ff).collect()}
+    want = [min(_haversine(lat, lon, fa, fo) for _, fa, fo in facilities) for lat, lon in pts]
+    assert all(math.isclose(got[i], km, abs_tol=1e-6) for i, km in enumerate(want))
+    assert [r.nearest_km for r in nearest_any_distance(pf, ff.where("false")).collect()] == [None] * len(pts)
+
+
+
 @SETTINGS
 @given(
     st.lists(st.tuples(keys, times, st.integers(-5, 5)), max_size=40),
