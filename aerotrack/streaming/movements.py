@@ -4,24 +4,27 @@
 rules need each aircraft's neighbours across the hour boundary. So every micro-batch
 (via ``foreachBatch``) does four things:
 
-1. lands its rows under its batch id, partitioned by batch hour (poll time);
+1. lands its rows under its batch id, partitioned by batch hour (poll time), with the
+   columns that the movement rules read;
 2. advances a watermark: the latest poll time seen minus the allowed lateness;
 3. runs the hourly job for every hour the watermark has closed, reading the two
    landed hours it needs, and writes that hour's movements under the batch id; the
    latest batch that ran an hour is the one that counts;
-4. reruns an already closed hour (and the hour after it) when rows for it arrive
-   late, and records those late rows.
+4. records rows that arrive late for an already closed hour, and marks this hour (and
+   the hour after it) to be run again. That happens once the marked hours hold no more
+   rows than twice those landed since the last reruns, so however many rows come late,
+   reruns read no more than a fixed multiple of what lands.
 
 All writes are keyed by batch id or hour and overwrite, so replaying a micro-batch
 after a failure gives the same state. A small progress log (one row per batch) keeps
-the hours seen and closed. When the stream has drained, ``close_all`` closes the
-remaining hours. Movements reported by two hours are reduced to one row per kind,
+the hours seen, closed and due again. When the stream has drained, ``close_all`` closes
+the remaining hours and runs those still due. Movements reported by two hours are reduced to one row per kind,
 aircraft and time (nearest facility, lowest id, earliest hour) when read.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,27 +37,44 @@ from aerotrack.plans import hourly
 from aerotrack.plans.flights import new_flights
 from aerotrack.session import fresh_dir, use_utc
 from aerotrack.sources import tables
-from aerotrack.streaming.landing import FILES_PER_WAVE, land_in_table_order
+from aerotrack.streaming.landing import BATCHES_PER_WAVE, land_in_table_order
 
 # An hour is closed this long after it ends (later rows still trigger a rerun).
 LATENESS_SECONDS = 600
 FILES_PER_TRIGGER = 2
+# Late hours are run again when they hold at most this many times the rows landed since.
+RERUN_FACTOR = 2
 
 MOVEMENT_SCHEMA = (
     "kind string, icao24 string, time_position bigint, id string, distance_km double"
 )
 PROGRESS_SCHEMA = (
-    "batch_id bigint, max_poll bigint, seen array<bigint>, closed array<bigint>, ran array<bigint>"
+    "batch_id bigint, max_poll bigint, seen map<bigint, bigint>, closed array<bigint>, ran array<bigint>, "
+    "due array<bigint>, fresh_rows bigint"
 )
 FLIGHT_SCHEMA = f"{tables.FLIGHT_DDL}, refresh_hour string, batch_id bigint"
 # Progress-log ids before the first and after the last micro-batch.
 START_BATCH = -1
 FINAL_BATCH = 2**62
-# Landed rows: typed positions plus the batch hour they were filed under.
-LANDED_SCHEMA = tables.with_fields(
-    tables.POSITION_SCHEMA, ("poll_time", "timestamp"), ("batch_hour", "string")
+# Landed rows: what the movement rules read, plus the batch hour they were filed under.
+LANDED_SCHEMA = "icao24 string, time_position bigint, onground boolean, lon double, lat double, batch_hour string"
+LATE_SCHEMA = tables.with_fields(
+    tables.POSITION_SCHEMA, ("poll_time", "timestamp"), ("batch_hour", "string"), ("arrived_batch", "bigint")
 )
-LATE_SCHEMA = tables.with_fields(LANDED_SCHEMA, ("arrived_batch", "bigint"))
+
+
+@dataclass
+class Progress:
+    """What a stream has done: rows landed for each hour seen, hours closed, hours due again.
+
+    ``fresh_rows`` counts the rows landed since hours were last run again.
+    """
+
+    max_poll: int | None = None
+    seen: dict[int, int] = field(default_factory=dict)
+    closed: set[int] = field(default_factory=set)
+    due: set[int] = field(default_factory=set)
+    fresh_rows: int = 0
 
 
 @dataclass
@@ -90,7 +110,7 @@ class MovementStream:
 
     def init_state(self) -> None:
         """Create the progress log and the late-row folder, so reads always find them."""
-        self._save(START_BATCH, None, set(), set(), set())
+        self._save(START_BATCH, Progress(), set())
         self.spark.createDataFrame([], MOVEMENT_SCHEMA).write.mode("overwrite").parquet(
             f"{self.movements}/batch_id={START_BATCH}/batch_hour=none"
         )
@@ -98,18 +118,18 @@ class MovementStream:
             f"{self.late}/batch_id={START_BATCH}"
         )
 
-    def _state(self, before_batch: int) -> tuple[int | None, set[int], set[int]]:
-        """Max poll time and the hours seen and closed by batches before ``before_batch``."""
+    def _state(self, before_batch: int) -> Progress:
+        """The progress made by batches before ``before_batch``."""
         log = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
         rows = log.where(F.col("batch_id") < before_batch).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not rows:
-            return None, set(), set()
+            return Progress()
         r = rows[0]
-        return r.max_poll, set(r.seen or []), set(r.closed or [])
+        return Progress(r.max_poll, dict(r.seen), set(r.closed), set(r.due), r.fresh_rows)
 
-    def _save(self, batch_id: int, max_poll, seen: set[int], closed: set[int], ran: set[int]) -> None:
-        row = [(batch_id, max_poll, sorted(seen), sorted(closed), sorted(ran))]
-        self.spark.createDataFrame(row, PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+    def _save(self, batch_id: int, now: Progress, ran: set[int]) -> None:
+        row = [(batch_id, now.max_poll, now.seen, sorted(now.closed), sorted(ran), sorted(now.due), now.fresh_rows)]
+        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{self.progress}/batch={batch_id}"
         )
 
@@ -128,12 +148,11 @@ class MovementStream:
         """Run the hourly job for ``hours``; their movements are written under ``batch_id``."""
         if not hours:
             return
-        need = set(hours) | {h - 1 for h in hours}
-        rows = self._landed_rows(need & seen)
-        present = rows.select(hour_index("poll_time").alias("_h")).distinct()
-        moves = hourly_movements(
-            clean_positions(rows), present, self.airports, runs=sorted(hours), per_run=True
-        )
+        # A run needs rows in the hour before. These hours alone name the runs to be made.
+        before = {h - 1 for h in hours} & seen
+        present = self.spark.createDataFrame([(h,) for h in sorted(before)], "_h bigint")
+        rows = self._landed_rows((before | hours) & seen)
+        moves = hourly_movements(rows, present, self.airports, per_run=True, own=False)
         moves.write.mode("overwrite").partitionBy("batch_hour").parquet(
             f"{self.movements}/batch_id={batch_id}"
         )
@@ -165,49 +184,50 @@ class MovementStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` body."""
         rows = batch.withColumn("batch_hour", hour_key("poll_time"))
-        rows.write.mode("overwrite").partitionBy("batch_hour").parquet(
+        clean_positions(batch).write.mode("overwrite").partitionBy("batch_hour").parquet(
             f"{self.landed}/batch_id={batch_id}"
         )
-        stats = rows.agg(
-            F.max(F.unix_seconds("poll_time")).alias("max_poll"),
-            F.collect_set(hour_index("poll_time")).alias("hours"),
-        ).first()
-        max_prev, seen, closed = self._state(batch_id)
-        hours = set(stats.hours or [])
+        hour = hour_index("poll_time").alias("hour")
+        polls = rows.groupBy(hour).agg(F.max(F.unix_seconds("poll_time")).alias("last"), F.count("*").alias("rows"))
+        polls = {r.hour: r for r in polls.where("hour is not null").collect()}
+        now = self._state(batch_id)
         # A row is late when the watermark had already passed its hour, whether or not
         # that hour had any rows then.
-        mark_prev = None if max_prev is None else max_prev - LATENESS_SECONDS
-        late_hours = {
-            h for h in hours if h in closed or (mark_prev is not None and (h + 1) * 3600 <= mark_prev)
-        }
+        mark = None if now.max_poll is None else now.max_poll - LATENESS_SECONDS
+        late_hours = {h for h in polls if h in now.closed or (mark is not None and (h + 1) * 3600 <= mark)}
         if late_hours:
             keys = [self._key(h) for h in late_hours]
             rows.where(F.col("batch_hour").isin(keys)).withColumn(
                 "arrived_batch", F.lit(batch_id)
             ).write.mode("overwrite").parquet(f"{self.late}/batch_id={batch_id}")
-        seen = seen | hours
-        max_poll = max([x for x in (max_prev, stats.max_poll) if x is not None], default=None)
-        newly = set()
-        if max_poll is not None:
-            mark = max_poll - LATENESS_SECONDS
-            newly = {h for h in seen - closed if (h + 1) * 3600 <= mark}
         # New rows for hour h change the runs of h and of h + 1 (which reads h as its
-        # previous hour); closed runs among them are run again.
-        closed_now = closed | newly | late_hours
-        rerun = {h for h in late_hours} | {h + 1 for h in hours if h + 1 in closed}
-        ran = (newly | rerun) & seen
+        # previous hour); closed runs among them are due again.
+        now.due |= late_hours | {h + 1 for h in polls if h + 1 in now.closed}
+        for h, r in polls.items():
+            now.seen[h] = now.seen.get(h, 0) + r.rows
+            now.fresh_rows += r.rows
+        now.max_poll = max([x for x in (now.max_poll, *(r.last for r in polls.values())) if x is not None], default=None)
+        ran = set()
+        if now.max_poll is not None:
+            ran = {h for h in now.seen.keys() - now.closed - now.due if (h + 1) * 3600 <= now.max_poll - LATENESS_SECONDS}
+        now.closed |= ran | late_hours
+        if sum(now.seen[h] for h in now.due) <= RERUN_FACTOR * now.fresh_rows:
+            ran |= now.due
+            now.due, now.fresh_rows = set(), 0 if now.due else now.fresh_rows
+        now.due -= ran
         # The progress row is written after the movements, so a batch that failed half
         # way is simply run again.
-        self.run_hours(ran, seen, batch_id)
-        self._save(batch_id, max_poll, seen, closed_now & seen, ran)
+        self.run_hours(ran, now.seen.keys(), batch_id)
+        self._save(batch_id, now, ran)
         self.refresh(ran, batch_id)
 
     def close_all(self) -> None:
-        """Close every hour still open once the source has drained."""
-        max_poll, seen, closed = self._state(FINAL_BATCH)
-        self.run_hours(seen - closed, seen, FINAL_BATCH)
-        self._save(FINAL_BATCH, max_poll, seen, seen, seen - closed)
-        self.refresh(seen - closed, FINAL_BATCH)
+        """Close every hour still open, and run those due again, once the source has drained."""
+        now = self._state(FINAL_BATCH)
+        ran = (now.seen.keys() - now.closed) | now.due
+        self.run_hours(ran, now.seen.keys(), FINAL_BATCH)
+        self._save(FINAL_BATCH, Progress(now.max_poll, now.seen, set(now.seen)), ran)
+        self.refresh(ran, FINAL_BATCH)
 
     # -- results -------------------------------------------------------------
 
@@ -246,7 +266,12 @@ class MovementStream:
 
 
 def run_position_stream(
-    stream: MovementStream, landing: str, checkpoint: str, schema, every: str | None = None
+    stream: MovementStream,
+    landing: str,
+    checkpoint: str,
+    schema,
+    every: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ):
     """Feed landed position files through ``stream.process``.
 
@@ -255,7 +280,7 @@ def run_position_stream(
     """
     source = (
         stream.spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing)
     )
     writer = source.writeStream.foreachBatch(stream.process).option(
@@ -268,7 +293,7 @@ def run_position_stream(
 
 
 def _run(
-    spark: SparkSession, data_dir: str, refresh_flights: bool = False, files: int = FILES_PER_WAVE
+    spark: SparkSession, data_dir: str, refresh_flights: bool = False, batches: int = BATCHES_PER_WAVE
 ) -> MovementStream:
     use_utc(spark)
     pos = tables.positions(spark, data_dir).select(*tables.POSITION_COLUMNS, "poll_time")
@@ -279,9 +304,11 @@ def _run(
     if refresh_flights:
         stream.start_flights(tables.flights(spark, data_dir))
     landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
-    land_in_table_order(
-        pos, landing, lambda: run_position_stream(stream, landing, checkpoint, pos.schema), files
-    )
+
+    def follow(files: int) -> None:
+        run_position_stream(stream, landing, checkpoint, pos.schema, files_per_trigger=files)
+
+    land_in_table_order(pos, landing, follow, batches)
     stream.close_all()
     return stream
 
@@ -306,8 +333,8 @@ def stream_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.read_flights().where(F.col("batch_id") > START_BATCH).drop("batch_id")
 
 
-# Late rows only show when micro-batches are short: land each half as this many files.
-LATE_ROW_FILES_PER_WAVE = 24
+# Late rows only show when micro-batches are short: land each half as this many.
+LATE_ROW_BATCHES_PER_WAVE = 12
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +343,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Positions land in the order they arrived, in short micro-batches, so polls that
     landed late reach the stream after later hours have moved the watermark on.
     """
-    stream = _run(spark, data_dir, files=LATE_ROW_FILES_PER_WAVE)
+    stream = _run(spark, data_dir, batches=LATE_ROW_BATCHES_PER_WAVE)
     return spark.read.schema(LATE_SCHEMA).parquet(stream.late)
 
 

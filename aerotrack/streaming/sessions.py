@@ -33,7 +33,13 @@ def airborne_slots(reports: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFr
 
 
 def follow_airborne(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, schema: StructType, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    schema: StructType,
+    every: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ):
     """Store the slots of landed reports, batch by batch.
 
@@ -44,7 +50,7 @@ def follow_airborne(
     def store(batch: DataFrame, batch_id: int) -> None:
         airborne_slots(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
     writer = stream.select("icao24", "onground", "time_position").writeStream.foreachBatch(store)
     writer = writer.option("checkpointLocation", checkpoint)
     if every:
@@ -75,7 +81,11 @@ def stream_airborne_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     pos = tables.read_table(spark, data_dir, "positions")
     base = fresh_dir(spark, "airborne_sessions")
     landing, sink = f"{base}/landing", f"{base}/slots"
-    land_in_table_order(pos, landing, lambda: follow_airborne(spark, landing, sink, f"{base}/checkpoint", pos.schema))
+
+    def follow(files: int) -> None:
+        follow_airborne(spark, landing, sink, f"{base}/checkpoint", pos.schema, files_per_trigger=files)
+
+    land_in_table_order(pos, landing, follow)
     return read_sessions(spark, sink)
 
 

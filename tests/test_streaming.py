@@ -62,6 +62,51 @@ def test_movement_stream_reruns_hours_when_rows_arrive_late(spark, small_dir):
     assert_same_rows(stream.read_movements().collect(), expected)
 
 
+def test_scattered_rows_do_not_run_all_hours_with_every_batch(spark, small_dir):
+    """Every batch holds rows of all hours, so nearly all of them come late."""
+    from pyspark.sql import functions as F
+
+    from aerotrack.plans.hourly import MOVEMENT_BACKFILL_SQL
+    from aerotrack.streaming.movements import PROGRESS_SCHEMA, MovementStream
+    from conftest import duck_views
+    from helpers import assert_same_rows
+
+    pos = tables.positions(spark, small_dir).select(*tables.POSITION_COLUMNS, "poll_time")
+    stream = MovementStream(spark, tables.airports(spark, small_dir), fresh_dir(spark, "test_scattered"))
+    stream.init_state()
+    batches = 8
+    for i in range(batches):
+        stream.process(pos.where(F.pmod(F.xxhash64("icao24", "poll_time"), F.lit(batches)) == i), i)
+    stream.close_all()
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(stream.progress).collect()
+    hours = max(len(r.seen) for r in log)
+    assert sum(len(r.ran) for r in log) <= 5 * hours
+    assert_same_rows(stream.read_movements().collect(), duck_views(small_dir).execute(MOVEMENT_BACKFILL_SQL).fetchall())
+
+
+def test_table_order_holds_across_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from aerotrack.streaming.landing import land_in_table_order
+
+    # Later files are larger, and their names sort as text in another order.
+    for i in range(12):
+        start = i * (i + 1) // 2
+        part = spark.range(start, start + i + 1).coalesce(1)
+        part.write.parquet(str(tmp_path / "parts" / str(i)))
+        (stored,) = (tmp_path / "parts" / str(i)).glob("*.parquet")
+        (tmp_path / "table").mkdir(exist_ok=True)
+        (tmp_path / "table" / f"part-{i}.parquet").write_bytes(stored.read_bytes())
+    landing, seen = str(tmp_path / "landing"), []
+    land_in_table_order(
+        spark.read.parquet(str(tmp_path / "table")), landing, lambda _: seen.append(spark.read.parquet(landing).count()), 3
+    )
+    assert seen == [39, 78]
+    files = spark.read.parquet(landing).groupBy(F.col("_metadata.file_modification_time").alias("at"), "_metadata.file_path")
+    ranges = files.agg(F.min("id").alias("first"), F.max("id").alias("last")).orderBy("at").collect()
+    assert [(r.first, r.last) for r in ranges] == [(i, i + 12) for i in range(0, 78, 13)]
+
+
 def test_flight_updates_are_complete_and_can_be_replayed(spark, small_dir):
     from aerotrack.plans.flights import new_flights
     from aerotrack.streaming.movements import START_BATCH, _run
