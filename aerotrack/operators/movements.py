@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotrack.functions.timekeys import hour_index_key, key_to_hour_index
-from aerotrack.operators.neighbours import NEXT
+from aerotrack.operators.neighbours import NEXT, by_bucket
 from aerotrack.operators.sizing import broadcast_if_small
 from aerotrack.operators.spatial import radius_join, with_nearest
 from aerotrack.operators.tracks import GAP_SECONDS, fire_rules, track_neighbours
 
 MATCHED_COLUMNS = ["kind", "icao24", "time_position", "id"]
 # Time buckets inside one hourly run.
-RUN_BUCKET_SECONDS = 1200
+RUN_BUCKET_SECONDS = 3600
 HOURLY_COLUMNS = ["kind", "icao24", "time_position", "id", "batch_hour"]
 
 
@@ -106,6 +106,10 @@ def hourly_reports(
     """
     b = key_to_hour_index("batch_hour")
     rows = clean.withColumn("_b", b).where(F.col("_b").isNotNull())
+    # Each run already splits an aircraft by hour; time buckets split it further so a
+    # busy address's two hours are never sorted in one task. Rows are dealt by bucket before
+    # they are copied into their two runs, so only one copy is shuffled.
+    rows = by_bucket(rows.drop("batch_hour"), ("icao24",), "time_position", RUN_BUCKET_SECONDS)
     rows = rows.withColumn("run", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     if runs is not None:
         rows = rows.where(F.col("run").isin(list(runs)))
@@ -114,8 +118,6 @@ def hourly_reports(
     ok = broadcast_if_small(runnable_hours(present, own=own)).withColumnRenamed("_run", "run")
     rows = rows.join(ok, "run", "left_semi")
     rows = rows.withColumn("_cur", F.col("_b") == F.col("run"))
-    # Each run already splits an aircraft by hour; time buckets split it further so a
-    # busy address's two hours are never sorted in one task.
     neigh = track_neighbours(
         rows, keys=("run", "icao24"), extra_order=("_cur",), bucket_seconds=RUN_BUCKET_SECONDS
     )

@@ -24,6 +24,14 @@ def _order(fields: Sequence[str]) -> list[Column]:
     return [F.col(f).asc_nulls_first() for f in fields]
 
 
+def by_bucket(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int) -> DataFrame:
+    """Deal rows by key and time bucket, for :func:`with_neighbours` with these or more keys.
+
+    Worth it where rows are copied or widened in between: they are shuffled as they are here.
+    """
+    return df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds)).repartition(*keys, BUCKET)
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -38,7 +46,7 @@ def with_neighbours(
     at the ends of a key get a null struct. ``keys`` must be non-null.
 
     With ``bucket_seconds=None`` one window per key is used (for keys already split
-    finely, such as per-hour runs).
+    finely, such as per-hour runs). Rows from :func:`by_bucket` keep the buckets they have.
     """
     keys = list(keys)
     order = list(order)
@@ -48,7 +56,8 @@ def with_neighbours(
         return df.withColumn(PREV, F.lag(rec).over(w)).withColumn(NEXT, F.lead(rec).over(w))
 
     time_col = order[0]
-    df = df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds))
+    if BUCKET not in df.columns:
+        df = df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*_order(order))
     inner = (
         df.withColumn("_rec", rec)
