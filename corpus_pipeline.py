@@ -53,11 +53,11 @@ def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts as vocabulary pieces, with the scores of the best segmentations.
+    """Texts as vocabulary pieces, with the best segmentations and their scores.
 
-    Columns named ``pieces`` or ``scores`` would be lost, so they are refused.
+    Columns named ``pieces``, ``scores`` or ``segmentations`` would be lost, so they are refused.
     """
-    if taken := {"pieces", "scores"} & set(docs.columns):
+    if taken := {"pieces", "scores", "segmentations"} & set(docs.columns):
         raise ValueError(f"rename the columns {sorted(taken)} of the documents first")
     return pieces.encode_texts(docs, pieces.load_vocabulary(piece_model())).drop("text")
 
