@@ -90,11 +90,10 @@ POLL_KEY_PATTERN = "yyyy-MM-dd-HHmmss-SSSSSS"
 
 def write_position_csv(df: DataFrame, path: str) -> None:
     """Write positions as headerless CSV, one file per poll under ``poll=<time>`` folders."""
-    out = _text_fields(df).withColumn("poll", F.date_format("poll_time", POLL_KEY_PATTERN)).drop(
-        "poll_time"
-    )
+    # Typed values are smaller than their text, so they are dealt by poll first.
+    polls = df.repartition("poll_time").withColumn("poll", F.date_format("poll_time", POLL_KEY_PATTERN))
     (
-        out.repartition("poll")
+        _text_fields(polls.drop("poll_time"))
         .write.mode("overwrite")
         .partitionBy("poll")
         .option("header", False)

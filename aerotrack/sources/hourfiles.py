@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from multiprocessing.pool import ThreadPool
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,9 +16,12 @@ from aerotrack.sources.csvfiles import write_position_csv
 from aerotrack.sources.files import StoredFile, list_files, move, remove
 
 _HOUR_FILE = re.compile(r"/(\d{4}-\d\d-\d\d-\d\d)_[^/]*$")
+_STAGED = re.compile(r"/hour=([^/]+)/[^/]*$")
 _POLL = re.compile(r"/poll=(\d{4}-\d\d-\d\d-\d\d)[^/]*/[^/]*$")
 # Larger hours are split into files of about this size.
 HOUR_FILE_BYTES = 100_000_000
+# Hours that are joined at the same time, each by a job of its own.
+HOURS_AT_ONCE = 8
 
 
 def _by_hour(files: list[StoredFile], pattern: re.Pattern) -> dict[str, list[StoredFile]]:
@@ -71,6 +75,16 @@ def store_lines(lines: DataFrame, folder: str) -> None:
         move(spark, file.path, f"{folder}/{name}")
 
 
+def joined_polls(spark: SparkSession, polls: list[StoredFile], parts: int) -> DataFrame:
+    """The records of poll files in at most ``parts`` partitions, without a shuffle.
+
+    A poll is read as a whole, so a record that spans lines stays in one piece.
+    """
+    texts = spark.read.option("wholetext", True).text([p.path for p in polls])
+    # The writer ends every text with a line feed of its own.
+    return texts.select(F.regexp_replace("value", r"\n\z", "").alias("value")).coalesce(parts)
+
+
 class PollFiles:
     """Files of single polls, landed by this object, joined by hour and then removed.
 
@@ -97,23 +111,17 @@ class PollFiles:
         if not polls:
             return {}
         parts = {h: min(len(f), math.ceil(sum(p.size for p in f) / max_bytes) or 1) for h, f in polls.items()}
-        sizes = self.spark.createDataFrame(list(parts.items()), "hour string, parts int")
-        lines = self.spark.read.option("lineSep", "\n").text(self.folder).withColumn("hour", F.substring("poll", 1, 13))
-        lines = lines.join(F.broadcast(sizes), "hour").select(
-            "hour", F.pmod(F.xxhash64("poll"), F.col("parts")).alias("part"), F.monotonically_increasing_id().alias("at"), "value"
-        )
         staged = fresh_dir(self.spark, "hours")
-        (
-            lines.repartition("hour", "part")
-            .sortWithinPartitions("hour", "part", "at")
-            .drop("at")
-            .write.option("lineSep", "\n")
-            .partitionBy("hour", "part")
-            .text(staged)
-        )
-        for file in list_files(self.spark, staged):
-            hour, part = re.search(r"/hour=([^/]+)/part=(\d+)/", file.path).groups()
-            move(self.spark, file.path, f"{target}/{hour}_data{'' if part == '0' else '-' + part}.csv")
+
+        def join(hour: str) -> None:
+            joined = joined_polls(self.spark, polls[hour], parts[hour])
+            joined.write.option("lineSep", "\n").text(f"{staged}/hour={hour}")
+
+        with ThreadPool(HOURS_AT_ONCE) as pool:
+            pool.map(join, polls, chunksize=1)
+        for hour, files in _by_hour(list_files(self.spark, staged), _STAGED).items():
+            for part, file in enumerate(files):
+                move(self.spark, file.path, f"{target}/{hour}_data{f'-{part}' if part else ''}.csv")
         for files in polls.values():
             for file in files:
                 remove(self.spark, file.path)

@@ -16,7 +16,7 @@ from aerotrack.plans.landed import landed_files_to_flights, load_landed_hours
 from aerotrack.session import fresh_dir
 from aerotrack.sources.csvfiles import parse_position_lines
 from aerotrack.sources.files import list_files
-from aerotrack.sources.hourfiles import PollFiles, hour_files, read_hour_files, store_lines
+from aerotrack.sources.hourfiles import PollFiles, hour_files, joined_polls, read_hour_files, store_lines
 from conftest import duck_views
 from helpers import assert_same_rows
 
@@ -101,3 +101,18 @@ def test_stored_lines_to_flights(spark, small_dir):
     SELECT *, '2026-05-12-01' FROM fl WHERE (icao24, departure_time_ts) NOT IN (SELECT (icao24, departure_time_ts) FROM flights)
     """
     assert_same_rows(landed_files_to_flights(spark, small_dir).collect(), duck_views(small_dir).execute(query).fetchall())
+
+
+def test_polls_are_joined_whole_and_without_a_shuffle(spark, tmp_path):
+    """The records are made up; one of them spans two lines."""
+    texts = {"a": '1,"x\ny"\n2,z\n', "b": "3,\n", "c": "4,w\n\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    polls = list_files(spark, str(tmp_path))
+    joined = joined_polls(spark, polls, 1)
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    joined.write.text(str(tmp_path / "joined"))
+    (stored,) = list_files(spark, str(tmp_path / "joined"))
+    with open(stored.path.removeprefix("file:")) as file:
+        text = file.read()
+    assert len(text) == sum(map(len, texts.values())) and all(t in text for t in texts.values())
