@@ -147,7 +147,11 @@ def hourly_movements(
     then the earliest reporting hour. With ``per_run`` each run keeps its own row.
     ``own`` as in :func:`hourly_reports`.
     """
-    reports = hourly_reports(clean, present, runs, gap_seconds, own)
+    return matched_reports(hourly_reports(clean, present, runs, gap_seconds, own), airports, per_run)
+
+
+def matched_reports(reports: DataFrame, airports: DataFrame, per_run: bool = False) -> DataFrame:
+    """The rows of :func:`hourly_reports` with their facility, as :func:`hourly_movements` gives them."""
     if per_run:
         best = nearest_single(reports, airports, by=("run",))
     else:

@@ -29,7 +29,7 @@ from aerotrack.functions.geo import (
     reach_cells,
     xyz_km,
 )
-from aerotrack.operators.sizing import MAX_BROADCAST_ROWS, at_most
+from aerotrack.operators.sizing import MAX_BROADCAST_ROWS, at_most, broadcast_if_small
 from aerotrack.session import checkpointed
 
 # Widening of the cell reach so floating-point rounding can never drop a pair (1 mm).
@@ -95,6 +95,30 @@ def index_fits(facilities: DataFrame, cells_per_facility: int, max_entries: int)
     return at_most(facilities, max_entries // cells_per_facility)
 
 
+def facilities_near(
+    points: DataFrame,
+    facilities: DataFrame,
+    lat: str = "lat",
+    lon: str = "lon",
+    radius_km: float = MATCH_RADIUS_KM,
+) -> DataFrame:
+    """Id and place of all facilities within ``radius_km`` of a point, and of some a little further away.
+
+    Worth it before a join of few stored points with many facilities: the join then indexes
+    only facilities that can match, instead of shuffling all of them.
+    """
+    reach = radius_km + _REACH_SLACK_KM
+    held = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(grid_cell(lat, lon, 2 * reach).alias("_cell"))
+    placed = facilities.where(F.col("latitude_deg").isNotNull() & F.col("longitude_deg").isNotNull())
+    listed = placed.select(
+        "id",
+        "latitude_deg",
+        "longitude_deg",
+        F.explode(reach_cells("latitude_deg", "longitude_deg", reach, 2 * reach)).alias("_cell"),
+    )
+    return listed.join(broadcast_if_small(held.distinct()), "_cell", "left_semi").drop("_cell").distinct()
+
+
 def _scored(lat: str, lon: str) -> Column:
     """The looked-up facilities with ``distance_km`` from the point, as an array."""
     return F.transform(

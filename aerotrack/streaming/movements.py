@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotrack.functions.timekeys import hour_index, hour_index_key, hour_key
-from aerotrack.operators.movements import hourly_movements
+from aerotrack.operators.movements import hourly_reports, matched_reports
+from aerotrack.operators.spatial import facilities_near
 from aerotrack.operators.tracks import clean_positions
 from aerotrack.plans import hourly
 from aerotrack.plans.flights import new_flights
@@ -44,6 +45,8 @@ LATENESS_SECONDS = 600
 FILES_PER_TRIGGER = 2
 # Late hours are run again when they hold at most this many times the rows landed since.
 RERUN_FACTOR = 2
+# State files are written once and read a few times.
+STATE_CODEC = "zstd"
 
 MOVEMENT_SCHEMA = (
     "kind string, icao24 string, time_position bigint, id string, distance_km double"
@@ -90,6 +93,10 @@ class MovementStream:
     def landed(self) -> str:
         return f"{self.base}/landed"
 
+    @property
+    def reports(self) -> str:
+        return f"{self.base}/reports"
+
     @property
     def movements(self) -> str:
         return f"{self.base}/movements"
@@ -152,7 +159,12 @@ class MovementStream:
         before = {h - 1 for h in hours} & seen
         present = self.spark.createDataFrame([(h,) for h in sorted(before)], "_h bigint")
         rows = self._landed_rows((before | hours) & seen)
-        moves = hourly_movements(rows, present, self.airports, per_run=True, own=False)
+        # Reports are few and stored first, so each run shuffles only the facilities near them.
+        found = hourly_reports(rows, present, own=False)
+        folder = f"{self.reports}/batch_id={batch_id}"
+        found.write.mode("overwrite").option("compression", STATE_CODEC).parquet(folder)
+        reports = self.spark.read.schema(found.schema).parquet(folder)
+        moves = matched_reports(reports, facilities_near(reports, self.airports), per_run=True)
         moves.write.mode("overwrite").partitionBy("batch_hour").parquet(
             f"{self.movements}/batch_id={batch_id}"
         )
@@ -184,7 +196,7 @@ class MovementStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` body."""
         rows = batch.withColumn("batch_hour", hour_key("poll_time"))
-        clean_positions(batch).write.mode("overwrite").partitionBy("batch_hour").parquet(
+        clean_positions(batch).write.mode("overwrite").option("compression", STATE_CODEC).partitionBy("batch_hour").parquet(
             f"{self.landed}/batch_id={batch_id}"
         )
         hour = hour_index("poll_time").alias("hour")
@@ -199,7 +211,7 @@ class MovementStream:
             keys = [self._key(h) for h in late_hours]
             rows.where(F.col("batch_hour").isin(keys)).withColumn(
                 "arrived_batch", F.lit(batch_id)
-            ).write.mode("overwrite").parquet(f"{self.late}/batch_id={batch_id}")
+            ).write.mode("overwrite").option("compression", STATE_CODEC).parquet(f"{self.late}/batch_id={batch_id}")
         # New rows for hour h change the runs of h and of h + 1 (which reads h as its
         # previous hour); closed runs among them are due again.
         now.due |= late_hours | {h + 1 for h in polls if h + 1 in now.closed}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerotrack.operators.neighbours import NEXT, PREV, with_neighbours
 from aerotrack.operators.ordinals import with_running_count
 from aerotrack.operators.pairing import next_at_or_after
-from aerotrack.operators.spatial import nearest_any_distance, radius_join
+from aerotrack.operators.spatial import facilities_near, nearest_any_distance, radius_join
 from aerotrack.operators.suffix import suffix_totals
 
 SETTINGS = settings(
@@ -162,3 +162,17 @@ def test_suffix_totals_equal_brute_force(spark, events, markers):
         vs = [v for kk, t, v in events if kk == k and t >= m]
         expected.append((k, m, len(vs), sum(vs), max(vs) if vs else None))
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
+def test_only_facilities_near_points_are_kept(spark):
+    from helpers import assert_same_rows
+
+    places = [(lat / 10, lon / 10) for lat in range(-900, 901, 60) for lon in range(-1800, 1801, 90)]
+    facilities = spark.createDataFrame([(i, *p) for i, p in enumerate(places)], "id long, latitude_deg double, longitude_deg double")
+    spots = [(0.03, 0.0), (0.03, 0.01), (-6.0, 179.98), (90.0, 12.0), (3.0, 3.0), (None, 1.0)]
+    points = spark.createDataFrame(spots, "lat double, lon double")
+    near = facilities_near(points, facilities)
+    assert radius_join(points, near).count() > 0
+    assert_same_rows(radius_join(points, near).collect(), radius_join(points, facilities).collect())
+    # One at 0, 0, two on the antimeridian, and a row of them at the north pole.
+    assert near.count() == 3 + 41
