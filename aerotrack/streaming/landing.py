@@ -83,7 +83,7 @@ def land_in_table_order(
         since, until = start - ends[first] + stored[first][1], start + size - ends[last] + stored[last][1]
         rows = df.where(path.isin([name for name, _ in stored[first : last + 1]]))
         rows = rows.where((path != stored[first][0]) | (row >= since)).where((path != stored[last][0]) | (row < until))
-        rows.coalesce(files).write.mode("append").parquet(folder)
+        rows.coalesce(files).write.mode("append").option("compression", "zstd").parquet(folder)
         if part == batches:
             run_stream(files)
     run_stream(files)
