callsign_per_flight: count callsigns per leg, store movements once

Symptom: the job shuffled several times what it reads, and sorted the day's reports again for each use of them.
Evidence: on ten times sf0.1, Spark's event log shows positions shuffled four times (101 MB each) to find the movements, and the search for each report's flight run three times over.
Fix: matched movements are few and are now stored before they are paired. Reports are counted by callsign on each leg between departures, and only these counts are stored and added up per flight.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1748 -> 796 s, shuffle 5.41 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 0.94 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 487 -> 488 MB; at 6 GB of input CPU 8053 -> 3156 s, shuffle 33.86 -> 19.41 GB, spill 0.62 -> 0.00 GB, read 9.59 -> 5.42 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 851 -> 546 MB; with hot keys, at 1 GB of input CPU 1867 -> 1001 s, shuffle 6.11 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.95 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 713 -> 579 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotrack.functions.geo import haversine_km
@@ -129,8 +129,9 @@ def airport_ground_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _day_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = T.track_movements(positions(spark, data_dir))
-    # Matching already leaves one facility per kind, aircraft and time.
-    matched = nearest_single(moves, airports(spark, data_dir))
+    # Matching already leaves one facility per kind, aircraft and time. Pairing reads these few
+    # rows several times; stored, they don't shuffle all positions again for each read.
+    matched = checkpointed(spark, nearest_single(moves, airports(spark, data_dir)))
     return flights_from_pairs(pair_departures(matched), airports(spark, data_dir))
 
 
@@ -145,20 +146,23 @@ def reports_in_flights(flights: DataFrame, reports: DataFrame) -> DataFrame:
     A flight runs from its departure to the first arrival at or after it. Flights of
     one aircraft that end at different arrivals therefore never overlap, and flights
     that share an arrival are nested ranges ending there. So every report belongs to
-    at most one such group: the one with the first arrival at or after the report,
-    if the report is not earlier than the group's first departure. An as-of lookup
+    at most one such group. The group's departures cut it into legs, each ending a second
+    before the next one or at the arrival, and a report belongs to the first leg that ends
+    at or after it, if it is not earlier than the leg's departure. An as-of lookup
     finds it, so reports are never paired with every flight of their aircraft.
-    Output: the report columns plus ``_arrival``.
+    Output: the report columns plus ``_arrival`` and the leg's departure, ``_since``.
     """
-    groups = flights.groupBy("icao24", "arrival_time_ts").agg(
-        F.min("departure_time_ts").alias("_start")
-    )
+    legs = flights.select(
+        "icao24", F.col("arrival_time_ts").alias("_arrival"), F.col("departure_time_ts").alias("_since")
+    ).distinct()
+    following = F.lead("_since").over(Window.partitionBy("icao24", "_arrival").orderBy("_since"))
+    legs = legs.withColumn("_until", F.coalesce(following - 1, F.col("_arrival")))
     reps = reports.where(F.col("time_position").isNotNull())
     found = next_at_or_after(
-        reps, groups, ["icao24"], "time_position", "arrival_time_ts", ["_start"]
+        reps, legs, ["icao24"], "time_position", "_until", ["_since", "_arrival"]
     )
-    return found.where(F.col("_match._start") <= F.col("time_position")).select(
-        *reps.columns, F.col("_match.time").alias("_arrival")
+    return found.where(F.col("_match._since") <= F.col("time_position")).select(
+        *reps.columns, F.col("_match._arrival").alias("_arrival"), F.col("_match._since").alias("_since")
     )
 
 
@@ -250,27 +254,28 @@ def flight_path_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def callsign_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The callsign each flight's reports used most (ties to the smallest text).
 
-    Per group and callsign, the reports at or after each departure are counted as
+    Reports are counted per leg and callsign first, and only these counts are kept. Per
+    group and callsign, the counts of the legs from each departure on are added up as
     suffix totals; markers are the group's flights times the group's callsigns, a
     product bounded by what one group holds, never by the aircraft's whole history.
     """
     flights = _stored_day_flights(spark, data_dir)
     reps = positions(spark, data_dir).select("icao24", "time_position", "callsign")
     cs = F.regexp_replace("callsign", r"^\s+|\s+$", "")
-    named = (
-        reports_in_flights(flights, reps)
-        .withColumn("cs", F.when(cs.isNotNull() & (cs != "") & (cs != "None"), cs))
-        .where(F.col("cs").isNotNull())
+    named = reps.select("icao24", "time_position", cs.alias("cs")).where(~F.col("cs").isin("", "None"))
+    heard = reports_in_flights(flights, named).groupBy("icao24", "_arrival", "_since", "cs").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    names = named.select("icao24", "_arrival", "cs").distinct()
+    heard = checkpointed(spark, heard)
+    names = heard.select("icao24", "_arrival", "cs").distinct()
     markers = _flight_markers(flights).join(names, ["icao24", "_arrival"], "inner")
     counts = suffix_totals(
-        named,
+        heard,
         markers,
         ["icao24", "_arrival", "cs"],
-        "time_position",
+        "_since",
         "departure_time_ts",
-        sums={"n": F.lit(1).cast("bigint")},
+        sums={"n": F.col("n")},
     ).where(F.col("n") > 0)
     best = counts.groupBy("icao24", "departure_time_ts").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("cs").alias("cs"))).alias("_b"),

@@ -17,6 +17,7 @@ from aerotrack.operators.movements import hourly_reports
 from aerotrack.operators.spatial import radius_join
 from aerotrack.operators.tracks import clean_positions, fire_rules, track_neighbours
 from aerotrack.plans.flights import new_flights
+from aerotrack.plans.matching import callsign_per_flight, reports_in_flights
 from aerotrack.sources.tables import AIRPORT_FIELDS
 
 BASE = 1704067200
@@ -213,3 +214,23 @@ def test_flight_table_is_created_when_absent(spark):
     first = ensure_flight_table(spark, path)
     assert first.columns == FLIGHT_COLUMNS and first.count() == 0
     assert ensure_flight_table(spark, path).count() == 0
+
+
+def test_reports_belong_to_the_leg_they_were_sent_on(spark):
+    # The first two flights end at the same arrival.
+    flights = spark.createDataFrame(
+        [("a", 10, 50), ("a", 30, 50), ("a", 60, 90), ("b", 0, 20)],
+        "icao24 string, departure_time_ts long, arrival_time_ts long",
+    )
+    times = [5, 10, 29, 30, 30, 50, 55, 60, 90, 91, None]
+    reports = spark.createDataFrame([("a", t) for t in times] + [("c", 10)], "icao24 string, time_position long")
+    found = sorted((r.time_position, r._since, r._arrival) for r in reports_in_flights(flights, reports).collect())
+    assert found == [
+        (10, 10, 50), (29, 10, 50), (30, 30, 50), (30, 30, 50), (50, 30, 50), (60, 60, 90), (90, 60, 90),
+    ]
+
+
+def test_callsigns_are_chosen_without_reading_positions_again(spark, small_dir):
+    found = callsign_per_flight(spark, small_dir)
+    assert found.inputFiles() == []
+    assert found.count() > 0
