stream_movements: sort each hour's reports once, in narrower rows

Symptom: the movement stream spilled to disk while it searched closed hours for departures and arrivals.
Evidence: on forty times sf0.1 with a 2 GB heap for 8 cores, Spark's event log shows 1451 MB spilled from memory (324 MB on disk), in the stages that sort every report a second time, with each row's fields held twice.
Fix: few reports are movements, so only those and the ends of each time bucket are kept after the first sort, and sorted rows no longer carry a copy of their own fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2012 -> 1570 s, shuffle 1.87 -> 1.89 GB, spill 1.57 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 7082 -> 5074 s, shuffle 8.10 -> 7.84 GB, spill 13.87 -> 0.34 GB, read 18.14 -> 18.13 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 2054 -> 1624 s, shuffle 1.86 -> 1.87 GB, spill 1.53 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -16,6 +16,8 @@ that see it (H = its batch and H = its batch + 1) and the window is partitioned
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from aerotrack.functions.timekeys import hour_index_key, key_to_hour_index
 from aerotrack.operators.neighbours import NEXT, by_bucket
 from aerotrack.operators.sizing import broadcast_if_small
 from aerotrack.operators.spatial import radius_join, with_nearest
-from aerotrack.operators.tracks import GAP_SECONDS, fire_rules, track_neighbours
+from aerotrack.operators.tracks import GAP_SECONDS, fire_rules, rule_conditions, track_neighbours
 
 MATCHED_COLUMNS = ["kind", "icao24", "time_position", "id"]
 # Time buckets inside one hourly run.
@@ -118,9 +120,6 @@ def hourly_reports(
     ok = broadcast_if_small(runnable_hours(present, own=own)).withColumnRenamed("_run", "run")
     rows = rows.join(ok, "run", "left_semi")
     rows = rows.withColumn("_cur", F.col("_b") == F.col("run"))
-    neigh = track_neighbours(
-        rows, keys=("run", "icao24"), extra_order=("_cur",), bucket_seconds=RUN_BUCKET_SECONDS
-    )
     cur = F.col("_cur")
     next_cur = F.coalesce(F.col(NEXT)["_cur"], F.lit(False))
     extra = {
@@ -129,6 +128,16 @@ def hourly_reports(
         ("departure", "inferred"): cur,
         ("arrival", "inferred"): ~cur,
     }
+    # Few reports are movements; the others are not needed past the search for neighbours.
+    rules = rule_conditions(gap_seconds)
+    fires = [F.coalesce(rules[r] & extra[r], F.lit(False)) for r in extra]
+    neigh = track_neighbours(
+        rows,
+        keys=("run", "icao24"),
+        extra_order=("_cur",),
+        bucket_seconds=RUN_BUCKET_SECONDS,
+        wanted=reduce(or_, fires),
+    )
     return fire_rules(neigh, gap_seconds, extra=extra, keep=("run",))
 
 

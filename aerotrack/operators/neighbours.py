@@ -10,9 +10,9 @@ single window over the whole key when the order starts with the time column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
@@ -32,11 +32,37 @@ def by_bucket(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds:
     return df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds)).repartition(*keys, BUCKET)
 
 
+def _beside(step: Callable[[str], Column], order: Sequence[str], w: WindowSpec) -> Column:
+    """The ``order`` fields of the row one ``step`` (lag or lead) away, null where there is none."""
+    fields = F.struct(*[step(f).over(w).alias(f) for f in order])
+    return F.when(step(order[0]).over(w).isNotNull(), fields)
+
+
+def _wanted_neighbours(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], in_bucket: WindowSpec, wanted: Column
+) -> DataFrame:
+    """The rows that meet ``wanted``, and each bucket's first and last row, with their neighbours.
+
+    All rows are sorted once, without copies of their fields. The few that are kept are then
+    ordered per key, where the row before a bucket's first row is the previous bucket's last row.
+    """
+    inner = df.withColumns({PREV: _beside(F.lag, order, in_bucket), NEXT: _beside(F.lead, order, in_bucket)})
+    first, last = F.col(PREV).isNull(), F.col(NEXT).isNull()
+    # Among equal rows a bucket's first row stays first and its last row last.
+    w = Window.partitionBy(*keys).orderBy(*_order(order), first.desc(), last.asc())
+    found = {
+        PREV: F.when(first, _beside(F.lag, order, w)).otherwise(F.col(PREV)),
+        NEXT: F.when(last, _beside(F.lead, order, w)).otherwise(F.col(NEXT)),
+    }
+    return inner.where(first | last | wanted).withColumns(found).drop(BUCKET)
+
+
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     bucket_seconds: int | None = 3600,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``_prev`` and ``_next``: structs of the ``order`` fields of the adjacent rows.
 
@@ -47,6 +73,9 @@ def with_neighbours(
 
     With ``bucket_seconds=None`` one window per key is used (for keys already split
     finely, such as per-hour runs). Rows from :func:`by_bucket` keep the buckets they have.
+
+    ``wanted`` is a condition on a row and its neighbours. Rows that do not meet it may be
+    left out of the result. Worth it where few rows do: all rows are then sorted only once.
     """
     keys = list(keys)
     order = list(order)
@@ -59,6 +88,8 @@ def with_neighbours(
     if BUCKET not in df.columns:
         df = df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds))
     w = Window.partitionBy(*keys, BUCKET).orderBy(*_order(order))
+    if wanted is not None:
+        return _wanted_neighbours(df, keys, order, w, wanted)
     inner = (
         df.withColumn("_rec", rec)
         .withColumn(PREV, F.lag("_rec").over(w))

@@ -53,14 +53,16 @@ def track_neighbours(
     keys: Sequence[str] = ("icao24",),
     extra_order: Sequence[str] = ("batch_hour",),
     bucket_seconds: int | None = 3600,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Attach ``_prev`` / ``_next`` neighbour structs along each track.
 
     ``extra_order`` fields break ties beyond the track order and are carried in the
-    neighbour structs (the batch of the next row, for instance).
+    neighbour structs (the batch of the next row, for instance). Rows that do not meet
+    ``wanted`` may be left out.
     """
     order = TRACK_ORDER + [c for c in extra_order if c not in TRACK_ORDER]
-    return with_neighbours(clean, keys, order, bucket_seconds)
+    return with_neighbours(clean, keys, order, bucket_seconds, wanted)
 
 
 def neighbour_columns(df: DataFrame) -> DataFrame:

@@ -138,6 +138,13 @@ def test_hour_without_previous_batch_reports_nothing(spark):
     assert hourly_reports(clean_positions(pos), present, runs=[RUN]).count() == 0
 
 
+def test_hourly_run_deals_and_sorts_reports_once(spark):
+    present = spark.createDataFrame([(RUN - 1,), (RUN,)], "_h long")
+    reports = hourly_reports(clean_positions(_positions(spark)), present, own=False)
+    plan = reports._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_flights_from_hand_made_tracks(spark):
     pos = _positions(spark)
     present = spark.createDataFrame([(RUN - 1,), (RUN,)], "_h long")

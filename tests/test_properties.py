@@ -45,6 +45,23 @@ def test_bucketed_neighbours_equal_one_window(spark, rows):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
 
 
+@SETTINGS
+@given(st.lists(st.tuples(keys, times, st.sampled_from([None, 1, 2])), min_size=1, max_size=40))
+def test_wanted_rows_have_the_neighbours_of_one_window(spark, rows):
+    df = spark.createDataFrame(rows, "k string, t long, v int")
+    # Rows at the end of a key, before another value, or more than 9 s after the row before.
+    wanted = F.col(NEXT).isNull() | ~F.col(f"{NEXT}.v").eqNullSafe(F.col("v")) | (F.col("t") - F.col(f"{PREV}.t") > 9)
+    got = with_neighbours(df, ["k"], ["t", "v"], bucket_seconds=7, wanted=F.coalesce(wanted, F.lit(False)))
+    got = got.where(wanted).select("k", "t", "v", f"{PREV}.t", f"{PREV}.v", f"{NEXT}.t", f"{NEXT}.v").collect()
+    expected = []
+    for k in {r[0] for r in rows}:
+        seq = sorted(((t, v) for kk, t, v in rows if kk == k), key=lambda r: (r[0], r[1] or 0))
+        for p, (t, v), n in zip([None, *seq], seq, [*seq[1:], None]):
+            if n is None or n[1] != v or (p and t - p[0] > 9):
+                expected.append((k, t, v, *(p or (None, None)), *(n or (None, None))))
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+
+
 @SETTINGS
 @given(st.lists(st.tuples(keys, times, st.booleans()), min_size=1, max_size=40))
 def test_bucketed_running_count_equals_brute_force(spark, rows):
