stream_airport_activity: bound the rows each task sorts

Symptom: with little memory for each core, the stream still spilled while it sorted the reports of closed hours.
Evidence: on ten times sf0.1 with 2 cores and 120 MB for execution and storage, Spark's event log shows 88 MB spilled from memory. Spark sizes tasks by shuffled bytes, but each row is copied into two runs before the sort.
Fix: the stream knows how many rows landed for each hour. Where they are more than the cores take at 200,000 rows a task, it deals them to more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2133 -> 1590 s, shuffle 1.87 -> 1.89 GB, spill 1.58 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 906 -> 134 MB; at 6 GB of input CPU 7266 -> 5499 s, shuffle 8.14 -> 7.88 GB, spill 26.94 -> 0.34 GB, read 18.14 -> 18.13 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 1902 -> 1637 s, shuffle 1.86 -> 1.88 GB, spill 1.53 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 906 -> 168 MB.

@@ -98,12 +98,14 @@ def hourly_reports(
     runs: Sequence[int] | None = None,
     gap_seconds: int = GAP_SECONDS,
     own: bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Movements as hourly runs report them, over every run (or only ``runs``).
 
     ``clean`` holds icao24, time_position, onground, lat, lon, batch_hour (rows with a
     fix time); ``present`` the hour indexes (``_h``) that have any rows at all. ``own``:
     whether a run needs rows in its own hour too; by default so unless ``runs`` names it.
+    ``tasks`` as in :func:`by_bucket`.
     Output: kind, rule, icao24, time_position, lat, lon, run (hour index).
     """
     b = key_to_hour_index("batch_hour")
@@ -111,7 +113,7 @@ def hourly_reports(
     # Each run already splits an aircraft by hour; time buckets split it further so a
     # busy address's two hours are never sorted in one task. Rows are dealt by bucket before
     # they are copied into their two runs, so only one copy is shuffled.
-    rows = by_bucket(rows.drop("batch_hour"), ("icao24",), "time_position", RUN_BUCKET_SECONDS)
+    rows = by_bucket(rows.drop("batch_hour"), ("icao24",), "time_position", RUN_BUCKET_SECONDS, tasks)
     rows = rows.withColumn("run", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     if runs is not None:
         rows = rows.where(F.col("run").isin(list(runs)))

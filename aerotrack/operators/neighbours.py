@@ -24,12 +24,18 @@ def _order(fields: Sequence[str]) -> list[Column]:
     return [F.col(f).asc_nulls_first() for f in fields]
 
 
-def by_bucket(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int) -> DataFrame:
+def by_bucket(
+    df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int, tasks: int | None = None
+) -> DataFrame:
     """Deal rows by key and time bucket, for :func:`with_neighbours` with these or more keys.
 
     Worth it where rows are copied or widened in between: they are shuffled as they are here.
+    Rows go to ``tasks`` tasks, or to as many as Spark finds right for their size here.
     """
-    return df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds)).repartition(*keys, BUCKET)
+    bucketed = df.withColumn(BUCKET, F.floor(F.col(time_col) / bucket_seconds))
+    if tasks is None:
+        return bucketed.repartition(*keys, BUCKET)
+    return bucketed.repartition(tasks, *keys, BUCKET)
 
 
 def _beside(step: Callable[[str], Column], order: Sequence[str], w: WindowSpec) -> Column:

@@ -45,6 +45,8 @@ LATENESS_SECONDS = 600
 FILES_PER_TRIGGER = 2
 # Late hours are run again when they hold at most this many times the rows landed since.
 RERUN_FACTOR = 2
+# Most rows, on average, that one task sorts when many hours run.
+ROWS_PER_TASK = 200_000
 # State files are written once and read a few times.
 STATE_CODEC = "zstd"
 
@@ -66,6 +68,16 @@ LATE_SCHEMA = tables.with_fields(
 )
 
 
+def sorting_tasks(rows: int, cores: int) -> int | None:
+    """How many tasks sort ``rows`` landed rows, or None to let Spark decide.
+
+    Spark goes by the size of shuffled rows, but each is copied into two runs before it is
+    sorted. Where the rows fit the cores in one go, Spark uses all cores anyway.
+    """
+    tasks = -(-rows // ROWS_PER_TASK)
+    return tasks if tasks > cores else None
+
+
 @dataclass
 class Progress:
     """What a stream has done: rows landed for each hour seen, hours closed, hours due again.
@@ -151,16 +163,21 @@ class MovementStream:
     def _key(hour: int) -> str:
         return datetime.fromtimestamp(hour * 3600, tz=timezone.utc).strftime("%Y-%m-%d-%H")
 
-    def run_hours(self, hours: set[int], seen: set[int], batch_id: int) -> None:
-        """Run the hourly job for ``hours``; their movements are written under ``batch_id``."""
+    def run_hours(self, hours: set[int], seen: dict[int, int], batch_id: int) -> None:
+        """Run the hourly job for ``hours``; their movements are written under ``batch_id``.
+
+        ``seen`` has the number of rows landed for each hour.
+        """
         if not hours:
             return
         # A run needs rows in the hour before. These hours alone name the runs to be made.
-        before = {h - 1 for h in hours} & seen
+        before = {h - 1 for h in hours} & seen.keys()
         present = self.spark.createDataFrame([(h,) for h in sorted(before)], "_h bigint")
-        rows = self._landed_rows((before | hours) & seen)
+        read = (before | hours) & seen.keys()
+        rows = self._landed_rows(read)
+        tasks = sorting_tasks(sum(seen[h] for h in read), self.spark.sparkContext.defaultParallelism)
         # Reports are few and stored first, so each run shuffles only the facilities near them.
-        found = hourly_reports(rows, present, own=False)
+        found = hourly_reports(rows, present, own=False, tasks=tasks)
         folder = f"{self.reports}/batch_id={batch_id}"
         found.write.mode("overwrite").option("compression", STATE_CODEC).parquet(folder)
         reports = self.spark.read.schema(found.schema).parquet(folder)
@@ -229,7 +246,7 @@ class MovementStream:
         now.due -= ran
         # The progress row is written after the movements, so a batch that failed half
         # way is simply run again.
-        self.run_hours(ran, now.seen.keys(), batch_id)
+        self.run_hours(ran, now.seen, batch_id)
         self._save(batch_id, now, ran)
         self.refresh(ran, batch_id)
 
@@ -237,7 +254,7 @@ class MovementStream:
         """Close every hour still open, and run those due again, once the source has drained."""
         now = self._state(FINAL_BATCH)
         ran = (now.seen.keys() - now.closed) | now.due
-        self.run_hours(ran, now.seen.keys(), FINAL_BATCH)
+        self.run_hours(ran, now.seen, FINAL_BATCH)
         self._save(FINAL_BATCH, Progress(now.max_poll, now.seen, set(now.seen)), ran)
         self.refresh(ran, FINAL_BATCH)
 

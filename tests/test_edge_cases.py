@@ -19,6 +19,7 @@ from aerotrack.operators.tracks import clean_positions, fire_rules, track_neighb
 from aerotrack.plans.flights import new_flights
 from aerotrack.plans.matching import callsign_per_flight, reports_in_flights
 from aerotrack.sources.tables import AIRPORT_FIELDS
+from aerotrack.streaming.movements import ROWS_PER_TASK, sorting_tasks
 
 BASE = 1704067200
 RUN = (BASE + 3600) // 3600
@@ -145,6 +146,17 @@ def test_hourly_run_deals_and_sorts_reports_once(spark):
     assert plan.count("RepartitionByExpression") == 1
 
 
+def test_sorting_tasks_grow_with_the_rows(spark):
+    assert sorting_tasks(0, cores=8) is None
+    assert sorting_tasks(8 * ROWS_PER_TASK, cores=8) is None
+    assert sorting_tasks(50 * ROWS_PER_TASK + 1, cores=8) == 51
+    present = spark.createDataFrame([(RUN - 1,), (RUN,)], "_h long")
+    clean = clean_positions(_positions(spark))
+    dealt = hourly_reports(clean, present, own=False, tasks=51)
+    assert "_bucket" in (plan := dealt._jdf.queryExecution().optimizedPlan().toString()) and "], 51" in plan
+    assert sorted(dealt.collect()) == sorted(hourly_reports(clean, present, own=False).collect())
+
+
 def test_flights_from_hand_made_tracks(spark):
     pos = _positions(spark)
     present = spark.createDataFrame([(RUN - 1,), (RUN,)], "_h long")
